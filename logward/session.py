@@ -61,3 +61,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the shared folder for ``Dataset.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_path(spark, "lineage"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logward`` importable in Python workers (``--py-files`` at runtime).
+
+    Operators that run Python per batch (stateful gaps, external models)
+    pickle functions by module, so executors need the package.  Clusters
+    that install ``logward`` on every node do not need this.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if id(spark.sparkContext) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="logward-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(id(spark.sparkContext))
+
+
+_SHIPPED: set[int] = set()
