@@ -27,6 +27,8 @@ IIS_FIELDS = {
 LOG_COLUMNS = ["record_id", "event_ts", "servertime", "time_between_requests", "c_ip",
                "cs_bytes", "sc_bytes", "s_ip", "cs_method", "cs_uri_query", "cs_uri_stem",
                "cs_cookie", "cs_referer", "cs_user_agent", "s_port", "sc_status"]
+RAW_REQUEST_FIELDS = ("c_ip", "cs_method", "cs_uri_stem", "cs_uri_query", "sc_status",
+                      "cs_user_agent")
 FEATURE_COLUMNS = ["record_id", "event_ts", "port_flags", *webf.STATUS_FEATURES, "vocab_flags",
                    "time_between_requests", "cs_bytes", "sc_bytes", "unknown_agent"]
 
@@ -82,9 +84,10 @@ class WebFeaturizer:
         cols["unknown_agent"] = self.unknown_agent(F.col("cs_user_agent"))
         return cols
 
-    def transform(self, logs: DataFrame, with_ports: bool = True) -> DataFrame:
+    def transform(self, logs: DataFrame, with_ports: bool = True,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
         cols = self.columns(with_ports)
-        return logs.select("record_id", "event_ts", *[c.alias(n) for n, c in cols.items()])
+        return logs.select("record_id", "event_ts", *keep, *[c.alias(n) for n, c in cols.items()])
 
     @staticmethod
     def detector_inputs(features: DataFrame, vocabulary: list[str]) -> dict[str, Column]:
@@ -114,9 +117,15 @@ def label_web(features: DataFrame, detector: LinearDetector, vocabulary: list[st
 
 def label_iis_logs(logs: DataFrame, featurizer: WebFeaturizer, detector: LinearDetector,
                    features_fn=None) -> DataFrame:
-    """IIS log rows -> labels.  The linear detector reads no port flags."""
-    feats = featurizer.transform(logs, with_ports=False)
-    if features_fn is not None:
+    """IIS log rows -> labels.  The linear detector reads no port flags.
+
+    ``features_fn`` receives the feature table with the raw request fields
+    carried along and returns it with features added or replaced.
+    """
+    if features_fn is None:
+        feats = featurizer.transform(logs, with_ports=False)
+    else:
+        feats = featurizer.transform(logs, with_ports=False, keep=RAW_REQUEST_FIELDS)
         feats = feats.transform(features_fn)
     return label_web(feats, detector, featurizer.vocabulary)
 

@@ -46,8 +46,12 @@ def mysql_log_table(hits: DataFrame, literal: bool = False) -> DataFrame:
         sqlf.where_clause(F.col("query")).alias("where_clause"))
 
 
-def sql_feature_table(logs: DataFrame, literal: bool = False) -> DataFrame:
-    """The eleven SQL-injection features of each log row, never null."""
+def sql_feature_table(logs: DataFrame, literal: bool = False,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eleven SQL-injection features of each log row, never null.
+
+    ``keep`` names log columns carried along (for custom feature steps).
+    """
     q = F.coalesce(F.col("query"), F.lit(""))
     flags = sqlf.command_flags(F.col("command"), literal)
     feats = {
@@ -61,7 +65,7 @@ def sql_feature_table(logs: DataFrame, literal: bool = False) -> DataFrame:
         "hex_check": sqlf.hex_check(q),
         "repeats": sqlf.adjacent_repeats(q),
     }
-    return logs.select("record_id", "event_ts",
+    return logs.select("record_id", "event_ts", *keep,
                        *[feats[n].cast("int").alias(n) for n in sqlf.SQL_FEATURES])
 
 
@@ -77,9 +81,13 @@ def label_mysql_hits(hits: DataFrame, detector: LinearDetector,
     """Hits -> labelled DB documents (copies not removed; sets ignore them).
 
     ``features_fn`` lets a caller add or replace feature columns before
-    scoring; it receives and returns the feature table.
+    scoring; it receives the feature table (with ``query`` and ``command``
+    carried along) and returns it.
     """
-    feats = sql_feature_table(mysql_log_table(hits))
+    if features_fn is None:
+        feats = sql_feature_table(mysql_log_table(hits))
+    else:
+        feats = sql_feature_table(mysql_log_table(hits), keep=("query", "command"))
     if features_fn is not None:
         feats = feats.transform(features_fn)
     return label_sql(feats, detector)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logward.plans.common import load_detector, output_path
 from logward.plans.iis import load_featurizer
+from logward.session import ship_package
 from logward.sources.tables import FAMILY_TABLES
 from logward.streaming import detect, late
 
@@ -58,18 +59,21 @@ def _run_iis(spark: SparkSession, tables_dir: str) -> StreamingQuery:
 
 def mysql_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The DB detector as a restartable stream; alerts merged per window."""
+    ship_package(spark)
     _await(_run_mysql(spark, tables_dir))
     return detect.merged_alerts(spark, _alerts_path(spark, tables_dir), ["DB"])
 
 
 def iis_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The IIS detector as a restartable stream with per-client gap state."""
+    ship_package(spark)
     _await(_run_iis(spark, tables_dir))
     return detect.merged_alerts(spark, _alerts_path(spark, tables_dir), ["IIS"])
 
 
 def detect_all_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both detectors as two independent queries feeding one alerts table."""
+    ship_package(spark)
     db, web = _run_mysql(spark, tables_dir), _run_iis(spark, tables_dir)
     _await(db, web)
     return detect.merged_alerts(spark, _alerts_path(spark, tables_dir), ["DB", "IIS"])
@@ -77,6 +81,7 @@ def detect_all_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_request_gaps(spark: SparkSession, tables_dir: str, ttl: str = "2 days") -> DataFrame:
     """Per-client request gaps computed on a stream with state across batches."""
+    ship_package(spark)
     checkpoint, out = _paths(spark, tables_dir, "request_gaps")
     _await(detect.start_request_gaps(spark, table_source(tables_dir, "winlogbeat"), out,
                                      checkpoint, trigger=RUN_TO_END, ttl=ttl))
@@ -85,6 +90,7 @@ def stream_request_gaps(spark: SparkSession, tables_dir: str, ttl: str = "2 days
 
 def late_data_alerts(spark: SparkSession, tables_dir: str, delay: str = "5 seconds") -> DataFrame:
     """Watermarked hourly alerts of both families, each window emitted once."""
+    ship_package(spark)
     checkpoint, out = _paths(spark, tables_dir, "late_alerts")
     labeled = late.labeled_stream(
         table_source(tables_dir, "filebeat").read(spark, "filebeat"),
