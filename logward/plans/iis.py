@@ -240,3 +240,170 @@ def extract_referer(spark: SparkSession, tables_dir: str) -> DataFrame:
                       event_field(ed, "CustomFields").alias("custom_fields"))
     return one_per_record(out.withColumn("referer",
                                          webf.extract_referer(F.col("custom_fields"))))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the raw
+# tables registered as views under their own names.
+
+_STRIP_SQL = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+
+IIS_DOCS_SQL = r"""
+WITH hits AS (
+  SELECT DISTINCT ON (_id) _id AS record_id, _source AS s FROM winlogbeat_hits
+  WHERE contains(_source.log_name, 'IIS-Logging')),
+f AS (
+  SELECT record_id,
+    CASE WHEN regexp_full_match(s."@timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         THEN try_cast(replace(replace(s."@timestamp", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS event_ts,
+    try_strptime(s.event_data['date'] || ' ' || s.event_data['time'], '%Y-%m-%d %H:%M:%S') AS servertime,
+    s.event_data['c-ip'] AS c_ip,
+    try_cast(s.event_data['cs-bytes'] AS BIGINT) AS cs_bytes,
+    try_cast(s.event_data['sc-bytes'] AS BIGINT) AS sc_bytes,
+    s.event_data['s-ip'] AS s_ip, s.event_data['cs-method'] AS cs_method,
+    s.event_data['cs-uri-query'] AS cs_uri_query, s.event_data['cs-uri-stem'] AS cs_uri_stem,
+    s.event_data['csCookie'] AS cs_cookie, s.event_data['csReferer'] AS cs_referer,
+    s.event_data['csUser-Agent'] AS cs_user_agent, s.event_data['s-port'] AS s_port,
+    s.event_data['sc-status'] AS sc_status, s.event_data AS event_data
+  FROM hits),
+seq AS (
+  SELECT *, c_ip IS NOT NULL AND servertime IS NOT NULL AS is_seq,
+         floor(epoch(event_ts) / 3600) AS slice FROM f),
+logs AS (
+  SELECT *,
+    CASE WHEN NOT is_seq THEN NULL ELSE coalesce(CAST(epoch(servertime) - lag(epoch(servertime)) OVER (
+      PARTITION BY is_seq, c_ip ORDER BY servertime, event_ts NULLS FIRST, record_id) AS DOUBLE), -999.0)
+    END AS time_between_requests,
+    CASE WHEN NOT is_seq OR slice IS NULL THEN NULL ELSE coalesce(CAST((epoch(servertime) - lag(epoch(servertime)) OVER (
+      PARTITION BY is_seq, c_ip, slice ORDER BY servertime, event_ts NULLS FIRST, record_id)) % 86400 AS DOUBLE), -999.0)
+    END AS time_between_requests_literal
+  FROM seq)
+"""
+
+_WEB_SQL = IIS_DOCS_SQL + r""",
+allow AS (
+  SELECT DISTINCT entry FROM agent_allowlist
+  WHERE entry IS NOT NULL AND regexp_replace(entry, '^\s+|\s+$', '', 'g') <> ''),
+vocab AS (SELECT list(word ORDER BY position) AS words FROM uri_vocabulary),
+ports AS (
+  SELECT coalesce(list(s_port ORDER BY NOT regexp_full_match(s_port, '\d+'),
+                       try_cast(s_port AS DECIMAL(38, 0)), s_port), []) AS plist
+  FROM (SELECT DISTINCT s_port FROM logs WHERE s_port IS NOT NULL)),
+web AS (
+  SELECT l.*,
+    replace(regexp_replace(cs_user_agent, '^\s+|\s+$', '', 'g'), '+', ' ') AS user_agent,
+    CASE WHEN replace(regexp_replace(cs_user_agent, '^\s+|\s+$', '', 'g'), '+', ' ') IN (SELECT entry FROM allow)
+         THEN 0 ELSE 1 END AS unknown_agent,
+    list_transform(p.plist, lambda x: CAST(coalesce(l.s_port = x, false) AS INTEGER)) AS port_flags,
+    regexp_extract_all(coalesce(cs_uri_query, ''), '[\p{L}\p{N}_]+') AS query_toks,
+    regexp_extract_all(coalesce(cs_method, ''), '[\p{L}\p{N}_]+') AS method_toks,
+    v.words AS words
+  FROM logs l, ports p, vocab v),
+feats AS (
+  SELECT *,
+    CAST(coalesce(contains(sc_status, '200'), false) AS INTEGER) AS status_200,
+    CAST(coalesce(contains(sc_status, '206'), false) AS INTEGER) AS status_206,
+    CAST(coalesce(contains(sc_status, '302'), false) AS INTEGER) AS status_302,
+    CAST(coalesce(contains(sc_status, '304'), false) AS INTEGER) AS status_304,
+    CAST(coalesce(contains(sc_status, '404'), false) AS INTEGER) AS status_404,
+    CAST(coalesce(contains(sc_status, '500'), false) AS INTEGER) AS status_500,
+    CAST(coalesce(contains(cs_method, '200'), false) AS INTEGER) AS status_200_literal,
+    CAST(coalesce(contains(cs_method, '206'), false) AS INTEGER) AS status_206_literal,
+    CAST(coalesce(contains(cs_method, '302'), false) AS INTEGER) AS status_302_literal,
+    CAST(coalesce(contains(cs_method, '304'), false) AS INTEGER) AS status_304_literal,
+    CAST(coalesce(contains(cs_method, '404'), false) AS INTEGER) AS status_404_literal,
+    CAST(coalesce(contains(cs_method, '500'), false) AS INTEGER) AS status_500_literal,
+    list_transform(words, lambda w: CAST(list_contains(query_toks, w) AS INTEGER)) AS vocab_flags,
+    list_transform(words, lambda w: CAST(list_contains(method_toks, w) AS INTEGER)) AS vocab_flags_literal
+  FROM web)
+"""
+
+IIS_LOGS_SQL = IIS_DOCS_SQL + """
+SELECT record_id, event_ts, servertime, time_between_requests, c_ip, cs_bytes, sc_bytes, s_ip,
+       cs_method, cs_uri_query, cs_uri_stem, cs_cookie, cs_referer, cs_user_agent, s_port, sc_status
+FROM logs"""
+
+TIME_BETWEEN_REQUESTS_SQL = IIS_DOCS_SQL + """
+SELECT record_id, c_ip, servertime, time_between_requests FROM logs"""
+
+TIME_BETWEEN_REQUESTS_LITERAL_SQL = IIS_DOCS_SQL + """
+SELECT record_id, c_ip, servertime, time_between_requests_literal AS time_between_requests FROM logs"""
+
+WEB_FEATURES_SQL = _WEB_SQL + """
+SELECT record_id, event_ts, port_flags, status_200, status_206, status_302, status_304, status_404,
+       status_500, vocab_flags, coalesce(time_between_requests, 0.0) AS time_between_requests,
+       coalesce(cs_bytes, 0) AS cs_bytes, coalesce(sc_bytes, 0) AS sc_bytes, unknown_agent
+FROM feats"""
+
+WEB_FEATURES_LITERAL_SQL = _WEB_SQL + """
+SELECT record_id, event_ts, port_flags, status_200_literal AS status_200,
+       status_206_literal AS status_206, status_302_literal AS status_302,
+       status_304_literal AS status_304, status_404_literal AS status_404,
+       status_500_literal AS status_500, vocab_flags_literal AS vocab_flags,
+       coalesce(time_between_requests, 0.0) AS time_between_requests,
+       coalesce(cs_bytes, 0) AS cs_bytes, coalesce(sc_bytes, 0) AS sc_bytes, unknown_agent
+FROM feats"""
+
+FLAG_UNKNOWN_AGENTS_SQL = _WEB_SQL + "SELECT record_id, user_agent, unknown_agent FROM feats"
+
+UNUSUAL_METHOD_SQL = IIS_DOCS_SQL + """
+SELECT record_id, cs_method,
+       CASE WHEN cs_method IN ('GET', 'POST', 'PUT', 'PATCH', 'DELETE') THEN 0 ELSE 1 END AS unusual_method
+FROM logs"""
+
+VOCABULARY_FLAGS_SQL = _WEB_SQL + "SELECT record_id, vocab_flags FROM feats"
+
+STATUS_FLAGS_SQL = _WEB_SQL + """
+SELECT record_id, sc_status, status_200, status_206, status_302, status_304, status_404, status_500
+FROM feats"""
+
+ONE_HOT_PORTS_SQL = _WEB_SQL + "SELECT record_id, s_port, port_flags FROM feats"
+
+FIT_VOCABULARY_SQL = IIS_DOCS_SQL + r"""
+, words AS (
+  SELECT unnest(regexp_extract_all(coalesce(cs_uri_query, ''), '[\p{L}\p{N}_]+')) AS word FROM logs),
+counts AS (SELECT word, count(*) AS occurrences FROM words GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) - 1 AS INTEGER) AS position,
+       word, occurrences
+FROM counts QUALIFY position < 50"""
+
+EXTRACT_REFERER_SQL = IIS_DOCS_SQL + r"""
+SELECT record_id, event_data['CustomFields'] AS custom_fields,
+       coalesce(regexp_replace(string_split(event_data['CustomFields'], 'referer')[2],
+                               '^\s+|\s+$', '', 'g'), '') AS referer
+FROM logs WHERE map_contains(event_data, 'CustomFields')"""
+
+_IIS_SCORES_SQL = _WEB_SQL + """,
+long AS (
+  SELECT record_id, event_ts, feature, value FROM (
+    SELECT record_id, event_ts, 1 AS bias, status_200, status_206, status_302, status_304,
+           status_404, status_500, unknown_agent FROM feats)
+  UNPIVOT (value FOR feature IN (bias, status_200, status_206, status_302, status_304, status_404,
+                                 status_500, unknown_agent))
+  UNION ALL
+  SELECT record_id, event_ts, 'vocab_' || CAST(i - 1 AS VARCHAR) AS feature, vocab_flags[i] AS value
+  FROM (SELECT record_id, event_ts, vocab_flags, generate_subscripts(vocab_flags, 1) AS i FROM feats)),
+classes AS (SELECT DISTINCT label_id, label FROM model_labels WHERE family = 'IIS'),
+scores AS (
+  SELECT d.record_id, d.event_ts, c.label_id, c.label, coalesce(sum(w.weight * l.value), 0) AS score
+  FROM (SELECT DISTINCT record_id, event_ts FROM feats) d
+  CROSS JOIN classes c
+  LEFT JOIN long l ON l.record_id = d.record_id
+  LEFT JOIN (SELECT DISTINCT label_id, feature, weight FROM detector_weights WHERE family = 'IIS') w
+    ON w.label_id = c.label_id AND w.feature = l.feature
+  GROUP BY ALL),
+best AS (
+  SELECT record_id, event_ts, label_id, label FROM scores
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY score DESC, label_id) = 1)
+"""
+
+IIS_PREDICTIONS_SQL = _IIS_SCORES_SQL + "SELECT record_id, event_ts, label_id, label FROM best"
+
+IIS_ATTACK_ALERTS_SQL = _IIS_SCORES_SQL + """
+, windows AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
+         array_to_string(list_sort(list_distinct(list(label) FILTER (WHERE label <> 'clean'))), ' ') AS attacks
+  FROM best WHERE event_ts IS NOT NULL GROUP BY 1)
+SELECT window_start, 'IIS' AS log_type, attacks, 'ALERT! IIS has detected attacks.' AS subject,
+       'IIS has detected the following attacks: ' || attacks || chr(10) AS body
+FROM windows WHERE attacks <> ''"""
