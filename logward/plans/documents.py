@@ -130,3 +130,57 @@ def land_log_documents(spark: SparkSession, tables_dir: str, store: str | None =
                            store_rows(family_hits(spark, tables_dir, "winlogbeat"), "winlogbeat")],
                    store)
     return spark.read.parquet(store).select(*STORE_COLUMNS)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the raw
+# tables registered as views under their own names.
+
+_TS_SQL = r"""CASE WHEN regexp_full_match(_source."@timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+  THEN try_cast(replace(replace(_source."@timestamp", 'T', ' '), 'Z', '') AS TIMESTAMP) END"""
+
+SCAN_LOGS_SQL = f"""
+SELECT 'filebeat' AS family, _id AS record_id, _index AS index_name, {_TS_SQL} AS event_ts,
+       _source.source AS log_key FROM filebeat_hits
+UNION ALL
+SELECT 'winlogbeat', _id, _index, {_TS_SQL}, _source.log_name FROM winlogbeat_hits"""
+
+UNWRAP_SOURCE_SQL = """
+SELECT _id AS record_id, _index AS index_name, _source."@timestamp" AS timestamp_text,
+       _source.source AS source, _source."offset" AS "offset", _source.message AS message,
+       _source.beat.name AS beat_name, _source.beat.hostname AS beat_hostname,
+       _source.beat.version AS beat_version
+FROM filebeat_hits"""
+
+UNION_LOGS_SQL = """
+SELECT _id AS record_id, _index AS index_name, _source."@timestamp" AS timestamp_text,
+       _source.source AS source, CAST(NULL AS VARCHAR) AS log_name, _source.message AS message
+FROM filebeat_hits
+UNION ALL
+SELECT _id, _index, _source."@timestamp", NULL, _source.log_name, _source.message
+FROM winlogbeat_hits"""
+
+TIME_RANGE_SQL = f"""
+SELECT record_id, event_ts FROM (
+  SELECT _id AS record_id, {_TS_SQL} AS event_ts FROM filebeat_hits)
+WHERE event_ts >= TIMESTAMP '2024-05-08 00:00:00' AND event_ts < TIMESTAMP '2024-05-09 00:00:00'"""
+
+WILDCARD_FILTER_SQL = """
+SELECT 'filebeat_hits' AS tbl, _id AS record_id, _source.source AS value FROM filebeat_hits
+WHERE ends_with(_source.source, 'general.log')
+UNION ALL
+SELECT 'winlogbeat_hits', _id, _source.log_name FROM winlogbeat_hits
+WHERE contains(_source.log_name, 'IIS-Logging')"""
+
+MATCH_FILTER_SQL = """
+SELECT _id AS record_id, _source.log_name AS log_name FROM winlogbeat_hits
+WHERE _source.log_name = 'Application'"""
+
+LAND_LOG_DOCUMENTS_SQL = f"""
+SELECT DISTINCT ON (index_name, record_id) family, index_name, record_id, event_ts,
+       CAST(event_ts AS DATE) AS event_date, log_key, message FROM (
+  SELECT 'filebeat' AS family, _index AS index_name, _id AS record_id, {_TS_SQL} AS event_ts,
+         _source.source AS log_key, _source.message AS message FROM filebeat_hits
+  UNION ALL
+  SELECT 'winlogbeat', _index, _id, {_TS_SQL}, _source.log_name, _source.message
+  FROM winlogbeat_hits)"""

@@ -15,8 +15,10 @@ from logward.functions.web import STATUS_FEATURES
 from logward.operators.documents import one_per_record, union_logs
 from logward.operators.scoring import BIAS, LinearDetector
 from logward.plans.common import load_detector
-from logward.plans.iis import (WebFeaturizer, iis_log_table, label_iis_logs, load_featurizer)
-from logward.plans.mysql import label_mysql_hits, mysql_log_table, sql_feature_table
+from logward.plans.iis import (IIS_PREDICTIONS_SQL, WebFeaturizer, iis_log_table, label_iis_logs,
+                               load_featurizer)
+from logward.plans.mysql import (MYSQL_PREDICTIONS_SQL, label_mysql_hits, mysql_log_table,
+                                 sql_feature_table)
 from logward.session import ship_package
 from logward.sources.tables import family_hits
 
@@ -150,3 +152,12 @@ def predict_external_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.element_at(labels, F.col("label_id")).alias("label"))
 
     return union_logs(named(db_out, "DB", db), named(web_out, "IIS", web))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The external model scores exactly as the linear detectors do.
+
+PREDICT_EXTERNAL_SQL = (
+    "SELECT record_id, 'DB' AS log_type, event_ts, label_id, label FROM ("
+    + MYSQL_PREDICTIONS_SQL + ")\nUNION ALL\n"
+    "SELECT record_id, 'IIS', event_ts, label_id, label FROM (" + IIS_PREDICTIONS_SQL + ")")

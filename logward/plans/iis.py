@@ -407,3 +407,9 @@ IIS_ATTACK_ALERTS_SQL = _IIS_SCORES_SQL + """
 SELECT window_start, 'IIS' AS log_type, attacks, 'ALERT! IIS has detected attacks.' AS subject,
        'IIS has detected the following attacks: ' || attacks || chr(10) AS body
 FROM windows WHERE attacks <> ''"""
+
+STREAM_REQUEST_GAPS_SQL = IIS_DOCS_SQL + """
+SELECT record_id, c_ip, servertime,
+       CASE WHEN time_between_requests > 172800 THEN -999.0 ELSE time_between_requests END
+         AS time_between_requests
+FROM logs"""

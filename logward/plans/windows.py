@@ -200,3 +200,96 @@ def trailing_columns(spark: SparkSession, tables_dir: str, n: int = 27) -> DataF
     flat = docs.select("record_id", "event_ts", "process_id",
                        *[c.alias(n) for n, c in columns.items()])
     return keep_trailing(flat, ["record_id", "event_ts", "process_id"], n)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the raw
+# tables registered as views under their own names.
+
+_EVENT_TS_SQL = r"""CASE WHEN regexp_full_match(s."@timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+  THEN try_cast(replace(replace(s."@timestamp", 'T', ' '), 'Z', '') AS TIMESTAMP) END"""
+
+_HEX_SQL = r"""CASE WHEN {0} = '' THEN ''
+  WHEN regexp_full_match({0}, '(0[xX])?[0-9A-Fa-f]{{1,16}}')
+  THEN CAST(CAST('0x' || regexp_replace({0}, '^0[xX]', '') AS UBIGINT) AS VARCHAR) END"""
+
+
+def _docs_sql(where: str) -> str:
+    return f"""WITH docs AS (
+  SELECT DISTINCT ON (_id) _id AS record_id, _source AS s FROM winlogbeat_hits WHERE {where})
+"""
+
+
+_SECURITY = "ends_with(_source.log_name, 'Security')"
+_SYSTEM = "ends_with(_source.log_name, 'System')"
+_APPLICATION = "_source.log_name = 'Application'"
+
+SECURITY_EVENT_TABLE_SQL = _docs_sql(_SECURITY) + ", blanked AS (SELECT record_id, " + \
+    _EVENT_TS_SQL + " AS event_ts, s.event_id AS event_id, s.computer_name AS computer_name, " + \
+    "s.beat.name AS beat_name, s.beat.hostname AS beat_hostname, " + ", ".join(
+        f"coalesce(CASE WHEN s.event_data['{k}'] = '-' THEN '' ELSE s.event_data['{k}'] END, '')"
+        f" AS ed_{snake_case(k)}" for k in SECURITY_KEYS) + " FROM docs)\nSELECT record_id, " + \
+    "event_ts, event_id, computer_name, beat_name, beat_hostname, " + ", ".join(
+        (_HEX_SQL.format(f"ed_{snake_case(k)}") + f" AS ed_{snake_case(k)}")
+        if k in SECURITY_HEX_KEYS else f"ed_{snake_case(k)}" for k in SECURITY_KEYS) + " FROM blanked"
+
+SYSTEM_EVENT_TABLE_SQL = _docs_sql(_SYSTEM) + "SELECT record_id, " + _EVENT_TS_SQL + \
+    """ AS event_ts, s.event_id AS event_id, s.source_name AS source_name,
+  s.computer_name AS computer_name, s.level AS level, s.beat.name AS beat_name,
+  s.beat.hostname AS beat_hostname, s.beat.version AS beat_version,
+  s.event_data['param1'] AS ed_param1, s.event_data['param2'] AS ed_param2,
+  s.event_data['Binary'] AS ed_binary FROM docs"""
+
+APPLICATION_EVENT_TABLE_SQL = _docs_sql(_APPLICATION) + "SELECT record_id, " + _EVENT_TS_SQL + \
+    " AS event_ts, s.process_id AS process_id, " + ", ".join(
+        f"coalesce(s.event_data['{k}'], '') AS {n}" for k, n in APPLICATION_KEYS.items()) + \
+    " FROM docs"
+
+FLATTEN_BEAT_SQL = """SELECT DISTINCT ON (_id) _id AS record_id, _source.beat.name AS beat_name,
+  _source.beat.hostname AS beat_hostname, _source.beat.version AS beat_version
+FROM winlogbeat_hits"""
+
+FLATTEN_EVENT_DATA_SQL = _docs_sql(_SECURITY) + "SELECT record_id, " + ", ".join(
+    f"s.event_data['{k}'] AS ed_{snake_case(k)}" for k in FLATTEN_KEYS) + " FROM docs"
+
+BLANK_PLACEHOLDERS_SQL = _docs_sql(_SECURITY) + """, pairs AS (
+  SELECT record_id, unnest(map_entries(s.event_data)) AS e FROM docs)
+SELECT record_id, e.key AS key, CASE WHEN e.value = '-' THEN '' ELSE e.value END AS value FROM pairs"""
+
+HEX_TO_DECIMAL_SQL = _docs_sql(_SECURITY) + """, raw AS (
+  SELECT record_id, s.event_data['ProcessId'] AS process_id_raw,
+         s.event_data['SubjectLogonId'] AS logon_id_raw FROM docs)
+SELECT record_id, process_id_raw, """ + _HEX_SQL.format("process_id_raw") + \
+    " AS process_id_dec, logon_id_raw, " + _HEX_SQL.format("logon_id_raw") + \
+    " AS logon_id_dec FROM raw"
+
+DECODE_HEX_FIELDS_SQL = _docs_sql(_SECURITY) + r""", pairs AS (
+  SELECT record_id, e.key AS key, CASE WHEN e.value = '-' THEN '' ELSE e.value END AS raw
+  FROM (SELECT record_id, unnest(map_entries(s.event_data)) AS e FROM docs)),
+hex_keys AS (
+  SELECT key FROM pairs GROUP BY key
+  HAVING count(*) FILTER (WHERE raw IS NOT NULL AND raw <> '') > 0
+     AND bool_and(regexp_full_match(raw, '0[xX][0-9A-Fa-f]{1,16}'))
+         FILTER (WHERE raw IS NOT NULL AND raw <> ''))
+SELECT record_id, key, raw, """ + _HEX_SQL.format("raw") + """ AS decoded
+FROM pairs WHERE key IN (SELECT key FROM hex_keys)"""
+
+PRUNE_SPARSE_FIELDS_SQL = _docs_sql(_SECURITY) + """, n AS (SELECT count(*) AS total FROM docs),
+present AS (
+  SELECT k AS key, count(*) AS docs FROM (SELECT unnest(map_keys(s.event_data)) AS k FROM docs)
+  GROUP BY k)
+SELECT key, CAST((n.total - docs) AS DOUBLE) / n.total AS null_share,
+       (CAST((n.total - docs) AS DOUBLE) / n.total < 0.9)
+       OR key IN ('Service', 'ProcessName', 'PrivilegeList', 'HandleId') AS kept
+FROM present, n"""
+
+EVENT_DATA_KEYS_SQL = """WITH docs AS (SELECT DISTINCT ON (_id) _id, _source AS s FROM winlogbeat_hits)
+SELECT log_name, key, count(*) AS docs FROM (
+  SELECT s.log_name AS log_name, unnest(map_keys(s.event_data)) AS key FROM docs)
+GROUP BY log_name, key"""
+
+ORDER_LOGS_SQL = _docs_sql(_APPLICATION) + ", t AS (SELECT record_id, " + _EVENT_TS_SQL + \
+    """ AS event_ts FROM docs)
+SELECT record_id, event_ts,
+       CAST(row_number() OVER (ORDER BY event_ts DESC NULLS LAST, record_id) AS INTEGER) AS rank
+FROM t"""
