@@ -2,8 +2,9 @@
 
 Labelled DB and IIS rows are grouped into tumbling windows of event time.
 The watermark trails the newest event time by ``delay``; a window is
-emitted once the watermark passes its end and never again, and records
-older than the watermark are dropped instead of reopening it.
+emitted once the watermark passes its end and never again, and a record
+whose window already ended before the watermark of the previous
+micro-batch is dropped instead of reopening it.
 """
 
 from __future__ import annotations
