@@ -12,6 +12,7 @@ from logward.operators.documents import (event_time, iis_documents, one_per_reco
                                          source_field, spread)
 from logward.operators.flatten import event_field
 from logward.operators.gaps import time_between_requests as add_request_gaps
+from logward.operators import lookups
 from logward.operators.lookups import (allowlist_entries, fit_ports, fit_vocabulary as top_words,
                                        vocabulary_words)
 from logward.operators.scoring import LinearDetector
@@ -185,6 +186,11 @@ def iis_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_alerts(labeled, "IIS")
 
 
+def load_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The browser allowlist: distinct non-blank raw lines, kept untrimmed."""
+    return lookups.load_allowlist(read_table(spark, tables_dir, "agent_allowlist"))
+
+
 def flag_unknown_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised user agents and whether each is missing from the browser allowlist."""
     docs = one_per_record(iis_fields(_hits(spark, tables_dir)))
@@ -344,6 +350,10 @@ SELECT record_id, event_ts, port_flags, status_200_literal AS status_200,
        coalesce(cs_bytes, 0) AS cs_bytes, coalesce(sc_bytes, 0) AS sc_bytes, unknown_agent
 FROM feats"""
 
+LOAD_ALLOWLIST_SQL = r"""
+SELECT DISTINCT entry FROM agent_allowlist
+WHERE entry IS NOT NULL AND regexp_replace(entry, '^\s+|\s+$', '', 'g') <> ''"""
+
 FLAG_UNKNOWN_AGENTS_SQL = _WEB_SQL + "SELECT record_id, user_agent, unknown_agent FROM feats"
 
 UNUSUAL_METHOD_SQL = IIS_DOCS_SQL + """
