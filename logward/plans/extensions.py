@@ -62,9 +62,12 @@ def custom_features(spark: SparkSession, tables_dir: str, db_fn=None, iis_fn=Non
     iis_fn = iis_fn or encoded_script_tags(featurizer.vocabulary)
 
     def both(plain: DataFrame, custom: DataFrame, family: str) -> DataFrame:
-        return one_per_record(plain.select("record_id", "event_ts", F.col("label").alias("base_label"))
-                              .join(custom.select("record_id", "label"), "record_id")
-                              .withColumn("log_type", F.lit(family)))
+        # Copies collapse on each side first, so the join is one-to-one even
+        # when one document id is delivered many times.
+        base = one_per_record(plain.select("record_id", "event_ts",
+                                           F.col("label").alias("base_label")))
+        extended = one_per_record(custom.select("record_id", "label"))
+        return base.join(extended, "record_id").withColumn("log_type", F.lit(family))
 
     logs = iis_log_table(hits_web)
     out = union_logs(
