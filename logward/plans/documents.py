@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from logward.functions.times import utc_date
 from logward.operators.documents import (GENERAL_LOG_PATTERN, IIS_PATTERN, APPLICATION_CHANNEL,
                                          event_time, match_filter as keep_equal, source_field,
                                          time_range as keep_slice, union_logs as append_by_name,
                                          wildcard_filter as keep_matching)
+from logward.operators.lookups import collect_bounded
 from logward.plans.common import output_path
 from logward.sources.tables import family_hits
 
@@ -40,23 +42,39 @@ def land_documents(spark: SparkSession, batches: list[DataFrame], store: str) ->
     """Insert documents whose ``(index_name, record_id)`` is not yet stored.
 
     Repeats within the input collapse first (map-side partial dedupe).
-    The anti-join also matches on family and event date, which copies of a
-    document share, so only the store partitions the batch touches are
-    read (dynamic partition pruning).  Rerunning any input adds nothing.
+    Copies of a document share family and event date, so the anti-join
+    reads only the store partitions of the ``(family, event_date)`` pairs
+    the input touches: their list (one entry per family and day, bounded)
+    becomes a partition filter that prunes the scan.  Rerunning any input
+    adds nothing.  The write asks AQE to rebalance by partition, so a day
+    holding a large share of all rows is split over several tasks and
+    files instead of one.
     """
     new = append_by_name(*batches).dropDuplicates(["index_name", "record_id"])
     try:
         stored = spark.read.parquet(store).select("family", "event_date", "index_name",
                                                   "record_id")
-    except Exception:
+    except AnalysisException:
         stored = None
     if stored is not None:
+        touched = collect_bounded(new.select("family", "event_date").distinct())
+        if not touched:
+            return
+        days = F.lit(False)
+        for fam in sorted({r["family"] for r in touched}):
+            dates = sorted({r["event_date"] for r in touched
+                            if r["family"] == fam and r["event_date"] is not None})
+            same = F.col("event_date").isin(*dates) if dates else F.lit(False)
+            if any(r["family"] == fam and r["event_date"] is None for r in touched):
+                same = same | F.col("event_date").isNull()
+            days = days | ((F.col("family") == fam) & same)
+        stored = stored.filter(days)
         cond = ((new["family"] == stored["family"])
                 & new["event_date"].eqNullSafe(stored["event_date"])
                 & (new["index_name"] == stored["index_name"])
                 & (new["record_id"] == stored["record_id"]))
         new = new.join(stored, cond, "left_anti")
-    (new.repartition("family", "event_date").write.mode("append")
+    (new.hint("rebalance", "family", "event_date").write.mode("append")
         .partitionBy("family", "event_date").parquet(store))
 
 

@@ -80,7 +80,10 @@ def application_table(hits: DataFrame) -> DataFrame:
 
 def write_event_table(table: DataFrame, path: str) -> None:
     """Store an event table partitioned by UTC event date, replacing re-run dates."""
+    # Rebalancing by date keeps a few files per date; AQE splits a date that
+    # holds a large share of the rows over several tasks.
     (table.withColumn("event_date", utc_date(F.col("event_ts")))
+          .hint("rebalance", "event_date")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("event_date").parquet(path))
 
