@@ -33,35 +33,47 @@ def parse_seconds(duration: str) -> int:
     return int(float(amount) * units[unit])
 
 
-def _epoch_seconds(values: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(values).astype("int64") // 1_000_000_000).to_numpy()
+def _nanos(values: pd.Series) -> np.ndarray:
+    """Timestamps as int64 nanoseconds; a null becomes the smallest int64 (sorts first)."""
+    return values.to_numpy(dtype="datetime64[ns]").astype("int64")
 
 
 def gap_function(ttl_seconds: int):
-    """The per-client state function for ``applyInPandasWithState``."""
+    """The per-client state function for ``applyInPandasWithState``.
+
+    It works on NumPy arrays: a client's rows of one micro-batch are
+    ordered with one ``lexsort`` (server time, event time with nulls
+    first, record id), as the batch window orders them.
+    """
+    null_nanos = np.iinfo(np.int64).min
 
     def per_client(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if pdf.empty:
             return
         gaps = np.full(len(pdf), np.nan)
         client = key[0] if key else None
-        usable = pdf["servertime"].notna().to_numpy() & (client is not None)
+        server = _nanos(pdf["servertime"])
+        usable = (server != null_nanos) & (client is not None)
         if usable.any():
-            rows = pdf[usable].sort_values(_ORDER, kind="mergesort")
-            secs = _epoch_seconds(rows["servertime"])
+            idx = np.flatnonzero(usable)
+            event = _nanos(pdf["event_ts"])[idx]
+            ids = pdf["record_id"].to_numpy()[idx].astype(str)
+            order = idx[np.lexsort((ids, event, server[idx]))]
+            secs = server[order] // 1_000_000_000
             last = int(state.get[0]) if state.exists else None
             older = secs < last if last is not None else np.zeros(len(secs), dtype=bool)
-            fresh = secs[~older]
+            fresh = secs[~older].astype(np.float64)
             prev = np.concatenate([[np.nan if last is None else float(last)], fresh[:-1]])
             step = fresh - prev
             step = np.where(np.isnan(prev) | (step > ttl_seconds), FIRST_REQUEST, step)
             values = np.full(len(secs), FIRST_REQUEST)
             values[~older] = step
-            gaps[rows.index.to_numpy()] = values
+            gaps[order] = values
             if len(fresh):
                 newest = int(fresh[-1]) if last is None else max(last, int(fresh[-1]))
                 expiry_ms = (newest + ttl_seconds) * 1000
@@ -71,9 +83,7 @@ def gap_function(ttl_seconds: int):
                     state.setTimeoutTimestamp(expiry_ms)
                 else:
                     state.remove()
-        out = pdf.copy()
-        out[GAP_COLUMN] = gaps
-        yield out
+        yield pdf.assign(**{GAP_COLUMN: gaps})
 
     return per_client
 

@@ -166,3 +166,60 @@ def test_watermark_emits_each_window_once_and_drops_late_rows(spark, tmp_path):
     assert q.exception() is None
     got = sorted((r["window_start"], r["attacks"]) for r in late.read_window_alerts(spark, out).collect())
     assert got == [(t, "sqli_time"), (t + timedelta(hours=2), "sqli_union")]
+
+
+class _State:
+    """Stand-in for Spark's GroupState in direct calls of the state function."""
+
+    def __init__(self, last=None, watermark_ms=0):
+        self.exists, self.get, self.hasTimedOut = last is not None, (last,), False
+        self.watermark_ms, self.timeout = watermark_ms, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+
+def test_gap_function_orders_ties_like_the_batch_window():
+    import pandas as pd
+
+    from logward.streaming.gaps import gap_function
+
+    t = pd.Timestamp("2024-05-06 10:00:00")
+    pdf = pd.DataFrame({
+        "record_id": ["b", "a", "c", "d", "e"],
+        "event_ts": [t, t, pd.NaT, t, t],
+        "servertime": [t + pd.Timedelta(seconds=5), t + pd.Timedelta(seconds=5),
+                       t + pd.Timedelta(seconds=5), pd.NaT, t]})
+    state = _State()
+    out = next(gap_function(3600)(("10.0.0.1",), iter([pdf]), state))
+    got = dict(zip(out["record_id"], out["time_between_requests"]))
+    # e first (-999), then the 10:00:05 tie ordered c (null event time), a, b.
+    assert got["e"] == -999.0 and got["c"] == 5.0 and got["a"] == 0.0 and got["b"] == 0.0
+    assert pd.isna(got["d"])
+    assert state.get == (int((t + pd.Timedelta(seconds=5)).timestamp()),)
+    assert state.timeout == (state.get[0] + 3600) * 1000
+
+
+def test_gap_function_keeps_state_for_older_rows():
+    import pandas as pd
+
+    from logward.streaming.gaps import gap_function
+
+    t = pd.Timestamp("2024-05-06 10:00:00")
+    last = int(t.timestamp())
+    pdf = pd.DataFrame({"record_id": ["x", "y"], "event_ts": [t, t],
+                        "servertime": [t - pd.Timedelta(seconds=30), t + pd.Timedelta(seconds=7)]})
+    state = _State(last=last)
+    out = next(gap_function(3600)(("10.0.0.1",), iter([pdf]), state))
+    got = dict(zip(out["record_id"], out["time_between_requests"]))
+    assert got == {"x": -999.0, "y": 7.0}
+    assert state.get == (last + 7,)
