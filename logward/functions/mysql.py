@@ -1,8 +1,8 @@
 """MySQL general-log parsing and SQL-injection features as Column expressions.
 
-Every function has a default (the evident intent) and, where the original
-detector's feature code behaves differently, a ``literal=True`` form that
-reproduces that behaviour for parity with models trained on it.
+Every function has a default (the evident intent) and, where the legacy
+feature code behaves differently, a ``literal=True`` form that reproduces
+that behaviour for parity with models trained on legacy features.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from logward.functions.text import contains_any, count_substring
 
 # SQL verbs tested as substrings of the lower-cased command.
 COMMAND_WORDS = ["select", "update", "create", "delete", "insert", "alter", "drop"]
-# The same list as the original feature code spells it (``selete`` for ``delete``).
+# The same list as the legacy feature code spells it (``selete`` for ``delete``).
 COMMAND_WORDS_LITERAL = ["select", "update", "create", "selete", "insert", "alter", "drop"]
 
 # Delay functions that mark time-based injection, case-sensitive.

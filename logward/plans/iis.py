@@ -57,7 +57,7 @@ class WebFeaturizer:
     ``ports`` and ``vocabulary`` are fixed once (fitted or loaded) and kept
     with the features so the vector layout never changes between runs.
     ``literal=True`` reads the HTTP method where the query string and
-    status were meant, as the original feature code did.
+    status were meant, as the legacy feature code did.
     """
 
     def __init__(self, ports: list[str], vocabulary: list[str], allowlist: list[str],
@@ -165,7 +165,7 @@ def web_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_features_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Web features as the original code computed them, reading the HTTP method."""
+    """Web features as the legacy feature code computed them, reading the HTTP method."""
     logs = iis_log_table(_hits(spark, tables_dir))
     featurizer = load_featurizer(spark, tables_dir, logs, literal=True)
     return featurizer.transform(logs).select(*FEATURE_COLUMNS)

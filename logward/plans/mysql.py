@@ -102,7 +102,7 @@ def mysql_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mysql_logs_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The general-log table with entry type and command as the original code cut them."""
+    """The general-log table with entry type and command as the legacy code cut them."""
     return one_per_record(mysql_log_table(family_hits(spark, tables_dir, "filebeat"),
                                           literal=True))
 
@@ -183,7 +183,7 @@ def sql_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_features_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SQL feature vector as the original detector computed it."""
+    """The SQL feature vector as the legacy detector computed it."""
     logs = mysql_log_table(family_hits(spark, tables_dir, "filebeat"), literal=True)
     return one_per_record(sql_feature_table(logs, literal=True))
 
