@@ -78,3 +78,30 @@ class LinearDetector:
         """Append ``label_id`` and ``label`` to ``df``."""
         label_id, label = self.predict(features)
         return df.withColumn("label_id", label_id).withColumn("label", label)
+
+
+UNKNOWN = "unknown"
+
+
+def decode_labels(df: DataFrame, model_labels: DataFrame, family: str | Column = "log_type",
+                  label_id: str = "label_id", out: str = "label",
+                  broadcast_limit: int = 100_000) -> DataFrame:
+    """Name class ids through the ``(family, label_id, label)`` table.
+
+    An id that the table does not know becomes ``unknown`` (and so counts
+    as an attack downstream).  The label table is broadcast only after its
+    row count is checked against ``broadcast_limit``; a larger table joins
+    by shuffle instead.
+    """
+    fam = F.col(family) if isinstance(family, str) else family
+    names = (model_labels.select(F.col("family").alias("_fam"), F.col("label_id").alias("_lid"),
+                                 F.col("label").alias("_name"))
+                         .dropDuplicates(["_fam", "_lid"]))
+    small = names.limit(broadcast_limit + 1).count() <= broadcast_limit
+    side = F.broadcast(names) if small else names
+    keyed = df.withColumn("_fam_key", fam).withColumn("_lid_key", F.col(label_id).cast("long"))
+    joined = keyed.join(side, (F.col("_fam_key") == F.col("_fam"))
+                        & (F.col("_lid_key") == F.col("_lid")), "left")
+    return (joined.withColumn(out, F.coalesce(F.col("_name"), F.lit(UNKNOWN)))
+                  .drop("_fam_key", "_lid_key", "_fam", "_lid", "_name"))
+

@@ -13,14 +13,14 @@ from pyspark.sql import types as T
 from logward.functions.mysql import SQL_FEATURES
 from logward.functions.web import STATUS_FEATURES
 from logward.operators.documents import one_per_record, union_logs
-from logward.operators.scoring import BIAS, LinearDetector
+from logward.operators.scoring import BIAS, LinearDetector, decode_labels
 from logward.plans.common import load_detector
 from logward.plans.iis import (IIS_PREDICTIONS_SQL, WebFeaturizer, iis_log_table, label_iis_logs,
                                load_featurizer)
 from logward.plans.mysql import (MYSQL_PREDICTIONS_SQL, label_mysql_hits, mysql_log_table,
                                  sql_feature_table)
 from logward.session import ship_package
-from logward.sources.tables import family_hits
+from logward.sources.tables import family_hits, read_table
 
 # ---------------------------------------------------------------- custom features
 
@@ -148,13 +148,12 @@ def predict_external_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_out = predict_external(featurizer.transform(logs, with_ports=False), cols,
                                matrix_model_factory(web, names))
 
-    def named(df: DataFrame, family: str, detector: LinearDetector) -> DataFrame:
-        labels = F.create_map(*[x for i, n in sorted(detector.labels.items())
-                                for x in (F.lit(i).cast("long"), F.lit(n))])
-        return df.select("record_id", F.lit(family).alias("log_type"), "event_ts", "label_id",
-                         F.element_at(labels, F.col("label_id")).alias("label"))
+    def tagged(df: DataFrame, family: str) -> DataFrame:
+        return df.select("record_id", F.lit(family).alias("log_type"), "event_ts", "label_id")
 
-    return union_logs(named(db_out, "DB", db), named(web_out, "IIS", web))
+    ids = union_logs(tagged(db_out, "DB"), tagged(web_out, "IIS"))
+    return decode_labels(ids, read_table(spark, tables_dir, "model_labels")).select(
+        "record_id", "log_type", "event_ts", "label_id", "label")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

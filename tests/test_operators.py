@@ -159,3 +159,18 @@ def test_port_list_orders_numbers_then_text(spark):
     df = spark.createDataFrame([("8080",), ("443",), ("80",), ("x",), (None,), ("80",), ("-",)],
                                "s_port string")
     assert fit_ports(df) == ["80", "443", "8080", "-", "x"]
+
+
+def test_decode_labels_names_ids_and_marks_unknown(spark):
+    from logward.operators.scoring import decode_labels
+
+    labels = spark.createDataFrame([("DB", 0, "clean"), ("DB", 1, "sqli_union"), ("DB", 1, "sqli_union"),
+                                    ("IIS", 1, "xss")], "family string, label_id long, label string")
+    rows = spark.createDataFrame([("r1", "DB", 1), ("r2", "IIS", 1), ("r3", "DB", 7),
+                                  ("r4", "IIS", None), ("r1", "DB", 1)],
+                                 "record_id string, log_type string, label_id long")
+    for limit in (100, 0):
+        got = sorted((r["record_id"], r["label"])
+                     for r in decode_labels(rows, labels, broadcast_limit=limit).collect())
+        assert got == [("r1", "sqli_union"), ("r1", "sqli_union"), ("r2", "xss"),
+                       ("r3", "unknown"), ("r4", "unknown")]
