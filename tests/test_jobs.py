@@ -68,3 +68,20 @@ def test_trailing_columns_keeps_lead_and_last_27(spark, sf001):
     df = windows.trailing_columns(spark, sf001)
     assert df.columns[:3] == ["record_id", "event_ts", "process_id"]
     assert len(df.columns) <= 30
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_hits_read_the_same_from_json_lines_and_orc(spark, sf0001, tmp_path, fmt):
+    from logward.plans.mysql import mysql_log_table
+    from logward.sources.tables import family_hits, read_hits
+
+    hits = family_hits(spark, sf0001, "filebeat")
+    path = str(tmp_path / fmt)
+    hits.write.format(fmt).save(path)
+    again = read_hits(spark, path, "filebeat", fmt=fmt)
+    assert again.schema == hits.schema
+
+    def rows(df):
+        return sorted(tuple(r) for r in mysql_log_table(df).collect())
+
+    assert rows(again) == rows(hits)
