@@ -1,4 +1,4 @@
-"""Properties of the statement features on generated text, against plain Python.
+"""Properties of the statement and web features on generated text, against plain Python.
 
 Each SQL-injection feature is restated here in a few lines of Python and
 compared with the Spark expression on generated statements: SQL words in
@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logward.functions import mysql as sqlf
+from logward.functions import web as webf
 
 WORDS = ["SELECT", "select", "FROM", "WHERE", "UNION", "GROUP BY", "ORDER BY", "MERGE", "JOIN",
          "SLEEP(5)", "sleep", "WAITFOR", "DELAY", "pg_sleep", "DROP", "drop", "insert", "ALTER",
@@ -86,3 +87,33 @@ def test_statement_features_survive_repartitioning(spark, texts):
     spread = sorted(tuple(r) for r in features(df.repartition(5)).collect())
     assert len(once) == len(texts)
     assert spread == once
+
+
+VOCAB = ["UNION", "union", "select", "script", "alert", "etc", "passwd", "1"]
+agent_text = st.text(alphabet="ab+ /.();\t  Mozilla5", max_size=25)
+query_text = st.lists(st.sampled_from(VOCAB + ["%3C", "x", "Union", "=", "&", "+", "../"]),
+                      max_size=10).map("".join)
+method = st.sampled_from(["GET", "POST", "PUT", "PATCH", "DELETE", "HEAD", "get", "PROPFIND", ""])
+status = st.sampled_from(["200", "206", "302", "304", "404", "500", "2000", "1404", "", "x"])
+
+
+def web_expected(agent, query, verb, code):
+    return (agent.strip().replace("+", " "),
+            tuple(int(w in _tokens(query)) for w in VOCAB),
+            0 if verb in webf.ORDINARY_METHODS else 1,
+            tuple(int(c in code) for c in webf.STATUS_CODES))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(agent_text, query_text, method, status), min_size=1, max_size=20))
+def test_web_flags_match_plain_python(spark, rows):
+    df = spark.createDataFrame(rows, "agent string, query string, verb string, code string")
+    flags = webf.status_flags(F.col("code"))
+    out = df.select("agent", "query", "verb", "code",
+                    webf.normalize_agent(F.col("agent")),
+                    webf.vocabulary_flags(F.col("query"), VOCAB),
+                    webf.unusual_method(F.col("verb")),
+                    F.array(*[flags[n] for n in webf.STATUS_FEATURES]))
+    got = sorted((tuple(r[:4]), (r[4], tuple(r[5]), r[6], tuple(r[7]))) for r in out.collect())
+    want = sorted((r, web_expected(*r)) for r in rows)
+    assert got == want
