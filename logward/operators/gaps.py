@@ -10,7 +10,9 @@ partitioned by (client, time bucket of the server time): ``lag`` gives
 the gap of every row but the first of a bucket, and the first row takes
 the last server time of the client's previous non-empty bucket from a
 small per-(client, bucket) summary.  The result is exact for any bucket
-width; a narrower width bounds the largest task more tightly.
+width; a narrower width bounds the largest task more tightly.  The default
+of one minute means the busiest client-minute, not the busiest client,
+sizes the largest task, while the summary stays far smaller than the rows.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ _SPREAD = 4096
 def time_between_requests(df: DataFrame, client: str = "c_ip", time: str = "servertime",
                           order_tail: tuple[str, ...] = ("event_ts", "record_id"),
                           slice_col: str | None = None, modulo_day: bool = False,
-                          bucket_seconds: int = 3600, out: str = "time_between_requests",
+                          bucket_seconds: int = 60, out: str = "time_between_requests",
                           id_col: str = "record_id") -> DataFrame:
     """Add ``out``: seconds since the client's previous request, as a double.
 
@@ -51,11 +53,14 @@ def time_between_requests(df: DataFrame, client: str = "c_ip", time: str = "serv
     within = Window.partitionBy(*part).orderBy(F.col(time), *[F.col(c) for c in order_tail])
     rows = keyed.withColumn("_prev", F.lag("_sec").over(within))
 
+    # The summary keeps ``_seq`` as a column (not a literal), so the join
+    # below has the same keys as the window: the windowed rows are already
+    # partitioned by them and only the small summary is shuffled.
     carry = (keyed.filter(F.col("_seq"))
-                  .groupBy(*group, "_bucket").agg(F.max("_sec").alias("_last"))
+                  .groupBy(*part).agg(F.max("_sec").alias("_last"))
                   .withColumn("_carry", F.lag("_last").over(
-                      Window.partitionBy(*group).orderBy("_bucket")))
-                  .select(F.lit(True).alias("_seq"), *group, "_bucket", "_carry"))
+                      Window.partitionBy("_seq", *group).orderBy("_bucket")))
+                  .select(*part, "_carry"))
 
     joined = rows.join(carry, on=part, how="left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))

@@ -45,7 +45,7 @@ def iis_fields(hits: DataFrame) -> DataFrame:
         *[event_field(ed, key).alias(name) for name, key in IIS_FIELDS.items()]))
 
 
-def iis_log_table(hits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def iis_log_table(hits: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """One row per IIS document with its request gap (copies removed first)."""
     docs = one_per_record(iis_fields(hits))
     return add_request_gaps(docs, bucket_seconds=bucket_seconds).select(*LOG_COLUMNS)
