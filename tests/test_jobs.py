@@ -85,3 +85,22 @@ def test_hits_read_the_same_from_json_lines_and_orc(spark, sf0001, tmp_path, fmt
         return sorted(tuple(r) for r in mysql_log_table(df).collect())
 
     assert rows(again) == rows(hits)
+
+
+def test_document_store_lands_overlapping_deliveries_once(spark, sf0001, tmp_path):
+    from logward.sources.tables import family_hits
+
+    store = str(tmp_path / "store")
+    hits = family_hits(spark, sf0001, "filebeat")
+    days = sorted(r[0] for r in hits.select(F.substring("_source.@timestamp", 1, 10))
+                  .distinct().collect() if r[0])
+    early = hits.filter(F.substring("_source.@timestamp", 1, 10) <= days[len(days) // 2])
+    documents.land_documents(spark, [documents.store_rows(early, "filebeat")], store)
+    before = spark.read.parquet(store).count()
+    # The second delivery repeats the early days and adds the later ones.
+    documents.land_documents(spark, [documents.store_rows(hits, "filebeat")], store)
+    stored = spark.read.parquet(store)
+    want = hits.select("_index", "_id").distinct().count()
+    assert before < want
+    assert stored.count() == want
+    assert stored.select("index_name", "record_id").distinct().count() == want
