@@ -27,6 +27,12 @@ from logward.streaming.gaps import stream_request_gaps
 BATCH_ALERT_SCHEMA = "window_start timestamp, attacks string, log_type string, batch_id long"
 
 
+# Files admitted per micro-batch unless the caller says otherwise.  A bounded
+# batch bounds the rows of one client that the stateful gap step holds in
+# memory at once, even when one client sends a large share of the traffic.
+MAX_FILES_PER_TRIGGER = "256"
+
+
 @dataclass
 class StreamSource:
     """Where a family's hits arrive: a folder of files, optionally name-filtered."""
@@ -36,8 +42,10 @@ class StreamSource:
     options: dict[str, str] | None = None
 
     def read(self, spark: SparkSession, family: str) -> DataFrame:
-        return read_hits(spark, self.path, family, fmt=self.fmt, stream=True,
-                         options=self.options)
+        options = dict(self.options or {})
+        if "maxBytesPerTrigger" not in options:
+            options.setdefault("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        return read_hits(spark, self.path, family, fmt=self.fmt, stream=True, options=options)
 
 
 def write_batch_alerts(rows: DataFrame, path: str, batch_id: int) -> None:
