@@ -51,6 +51,18 @@ def fill_missing(df: DataFrame, value, columns: list[str] | None = None) -> Data
     return df.na.fill(value, subset=columns) if columns else df.na.fill(value)
 
 
+def project_columns(df: DataFrame, keep: list[str] | None = None,
+                    drop: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the named columns that exist (in the given order), then drop others.
+
+    Names that are absent are skipped rather than raising, so one column
+    list serves documents whose optional fields vary.
+    """
+    present = set(df.columns)
+    out = df.select(*[c for c in keep if c in present]) if keep is not None else df
+    return out.drop(*[c for c in drop if c in out.columns])
+
+
 def trailing_columns(df: DataFrame, lead: list[str], n: int = 27) -> DataFrame:
     """Lead columns plus the last ``n`` other columns by position."""
     rest = [c for c in df.columns if c not in lead]

@@ -174,3 +174,13 @@ def test_decode_labels_names_ids_and_marks_unknown(spark):
                      for r in decode_labels(rows, labels, broadcast_limit=limit).collect())
         assert got == [("r1", "sqli_union"), ("r1", "sqli_union"), ("r2", "xss"),
                        ("r3", "unknown"), ("r4", "unknown")]
+
+
+def test_project_columns_skips_absent_names(spark):
+    from logward.operators.flatten import fill_missing, project_columns
+
+    df = spark.createDataFrame([("a", None, 1), (None, "y", None)], "p string, q string, n int")
+    assert project_columns(df, ["q", "missing", "p"]).columns == ["q", "p"]
+    assert project_columns(df, drop=("n", "missing")).columns == ["p", "q"]
+    filled = fill_missing(df, "").collect()
+    assert [tuple(r) for r in filled] == [("a", "", 1), ("", "y", None)]
