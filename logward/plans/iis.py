@@ -186,6 +186,16 @@ def iis_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_alerts(labeled, "IIS")
 
 
+def server_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IIS ``date`` and ``time`` fields of every request record, joined and parsed as UTC."""
+    ed = source_field("event_data")
+    docs = iis_documents(_hits(spark, tables_dir)).select(
+        F.col("_id").alias("record_id"), event_field(ed, "date").alias("date"),
+        event_field(ed, "time").alias("time"))
+    return one_per_record(docs).select(
+        "record_id", "date", "time", server_time(F.col("date"), F.col("time")).alias("servertime"))
+
+
 def load_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The browser allowlist: distinct non-blank raw lines, kept untrimmed."""
     return lookups.load_allowlist(read_table(spark, tables_dir, "agent_allowlist"))
@@ -350,6 +360,12 @@ SELECT record_id, event_ts, port_flags, status_200_literal AS status_200,
        coalesce(cs_bytes, 0) AS cs_bytes, coalesce(sc_bytes, 0) AS sc_bytes, unknown_agent
 FROM feats"""
 
+SERVER_TIME_SQL = r"""
+SELECT record_id, date, time, try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS servertime
+FROM (SELECT DISTINCT ON (_id) _id AS record_id, _source.event_data['date'] AS date,
+             _source.event_data['time'] AS time
+      FROM winlogbeat_hits WHERE contains(_source.log_name, 'IIS-Logging'))"""
+
 LOAD_ALLOWLIST_SQL = r"""
 SELECT DISTINCT entry FROM agent_allowlist
 WHERE entry IS NOT NULL AND regexp_replace(entry, '^\s+|\s+$', '', 'g') <> ''"""
