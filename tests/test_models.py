@@ -97,3 +97,17 @@ def test_default_feature_steps_touch_only_their_rows(spark, sf001):
     marks = db_hits.unionByName(web_hits)
     unmarked = changed.join(marks.filter("marked"), "record_id", "left_anti")
     assert unmarked.count() == 0
+
+
+def test_db_detector_generalises_to_held_out_records(spark, sf001):
+    feats = training._db_features(spark, sf001)
+    labels = read_table(spark, sf001, "training_labels")
+    fold = F.pmod(F.xxhash64("record_id"), F.lit(5))
+    train_labels = labels.filter(fold != 0)
+    held_out = training.resolved_labels(labels.filter(fold == 0), "DB")
+    fitted = training.train_on(spark, "DB", feats, train_labels,
+                               read_table(spark, sf001, "model_labels"))
+    scored = fitted.predict(feats).join(held_out, "record_id")
+    n = scored.count()
+    acc = scored.filter(F.col("label") == F.col("resolved_label")).count() / n
+    assert n > 20 and acc >= 0.75, (n, acc)
