@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,11 @@ def global_rank(df: DataFrame, by: list[Column], out: str = "rank") -> DataFrame
     partitions; those offsets form a table with one row per partition.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*by).checkpoint(eager=True)
+    # Writing a checkpoint runs the plan a second time; caching the sorted
+    # rows for the length of that write keeps the sort from running twice.
+    sorted_rows = df.orderBy(*by).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ids = (ids.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
