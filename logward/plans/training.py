@@ -11,6 +11,7 @@ on a stream.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,7 @@ from logward.operators.lookups import collect_bounded
 from logward.plans.common import output_path
 from logward.plans.iis import WebFeaturizer, iis_log_table, load_featurizer
 from logward.plans.mysql import mysql_log_table, sql_feature_table
+from logward.session import work_path
 from logward.sources.tables import family_hits, read_table
 
 PREDICTED = "predicted_label"
@@ -147,10 +149,24 @@ def _db_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_record(sql_feature_table(mysql_log_table(hits)))
 
 
+def _materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder of this run, and read back.
+
+    Training reads its input several times (fitting lookups, fitting the
+    tree, labelling every document).  Reading the written table cuts the
+    lineage, so no pass redoes the scan, de-duplication or window shuffles
+    upstream; the folder lives in the shared work area, so losing an
+    executor loses nothing.
+    """
+    folder = work_path(spark, "runs", uuid.uuid4().hex, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def train_mysql_detector(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Train the DB classifier on labelled statements, save it, label every DB document."""
     path = path or output_path(spark, tables_dir, "models/db")
-    feats = _db_features(spark, tables_dir)
+    feats = _materialized(spark, _db_features(spark, tables_dir), "db_features")
     trained = train_on(spark, "DB", feats, read_table(spark, tables_dir, "training_labels"),
                        read_table(spark, tables_dir, "model_labels"))
     trained.save(spark, path)
@@ -160,7 +176,8 @@ def train_mysql_detector(spark: SparkSession, tables_dir: str, path: str | None
 def train_iis_detector(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Train the IIS classifier on labelled requests, save it, label every IIS document."""
     path = path or output_path(spark, tables_dir, "models/iis")
-    logs = iis_log_table(family_hits(spark, tables_dir, "winlogbeat"))
+    logs = _materialized(spark, iis_log_table(family_hits(spark, tables_dir, "winlogbeat")),
+                         "iis_logs")
     featurizer = load_featurizer(spark, tables_dir, logs)
     feats = featurizer.transform(logs)
     trained = train_on(spark, "IIS", feats, read_table(spark, tables_dir, "training_labels"),
