@@ -184,3 +184,15 @@ def test_project_columns_skips_absent_names(spark):
     assert project_columns(df, drop=("n", "missing")).columns == ["p", "q"]
     filled = fill_missing(df, "").collect()
     assert [tuple(r) for r in filled] == [("a", "", 1), ("", "y", None)]
+
+
+def test_alert_table_keeps_one_folder_per_family_and_day(spark, tmp_path):
+    import os
+
+    path = str(tmp_path / "alerts")
+    rows = spark.createDataFrame([(T0 + timedelta(hours=h), "sqli") for h in range(30)],
+                                 "event_ts timestamp, label string")
+    write_alerts(window_alerts(rows, "IIS"), path)
+    assert sorted(os.listdir(os.path.join(path, "log_type=IIS"))) == ["day=2024-01-01",
+                                                                       "day=2024-01-02"]
+    assert read_alerts(spark, path).count() == 30
