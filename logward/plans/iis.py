@@ -60,6 +60,10 @@ class WebFeaturizer:
     status were meant, as the legacy feature code did.
     """
 
+    # Allowlists up to this many entries are inlined as an ``isin`` test;
+    # longer ones are broadcast and joined, which keeps the plan small.
+    INLINE_ALLOWLIST = 1000
+
     def __init__(self, ports: list[str], vocabulary: list[str], allowlist: list[str],
                  literal: bool = False):
         self.ports = list(ports)
@@ -68,9 +72,27 @@ class WebFeaturizer:
         self.literal = literal
 
     def unknown_agent(self, agent: Column) -> Column:
+        """1 unless the normalised agent is an allowlist entry (inline form)."""
         known = webf.normalize_agent(agent).isin(*self.allowlist) if self.allowlist else F.lit(False)
         return F.when(F.coalesce(known, F.lit(False)), F.lit(0)).otherwise(F.lit(1))
 
+    def with_agent_flag(self, logs: DataFrame, agent: str = "cs_user_agent",
+                        out: str = "unknown_agent") -> DataFrame:
+        """Add ``out``: 1 unless the normalised ``agent`` is an allowlist entry.
+
+        A short allowlist is an inline test.  A longer one (already bounded
+        when it was loaded) is broadcast and left-joined on the normalised
+        agent; its entries are distinct, so the join adds no rows.
+        """
+        if len(self.allowlist) <= self.INLINE_ALLOWLIST:
+            return logs.withColumn(out, self.unknown_agent(F.col(agent)))
+        entries = logs.sparkSession.createDataFrame(
+            [(e,) for e in sorted(set(self.allowlist))], "_agent string")
+        keyed = logs.withColumn("_agent", webf.normalize_agent(F.col(agent)))
+        joined = keyed.join(F.broadcast(entries.withColumn("_known", F.lit(True))), "_agent", "left")
+        flag = F.when(F.col("_known").isNotNull(), F.lit(0)).otherwise(F.lit(1))
+        return joined.withColumn(out, flag).drop("_agent", "_known")
+
     def columns(self, with_ports: bool = True) -> dict[str, Column]:
         text = F.col("cs_method") if self.literal else F.col("cs_uri_query")
         status = F.col("cs_method") if self.literal else F.col("sc_status")
@@ -82,13 +104,13 @@ class WebFeaturizer:
         cols["time_between_requests"] = F.coalesce(F.col("time_between_requests"), F.lit(0.0))
         cols["cs_bytes"] = F.coalesce(F.col("cs_bytes"), F.lit(0).cast("long"))
         cols["sc_bytes"] = F.coalesce(F.col("sc_bytes"), F.lit(0).cast("long"))
-        cols["unknown_agent"] = self.unknown_agent(F.col("cs_user_agent"))
+        cols["unknown_agent"] = F.col("unknown_agent")
         return cols
 
     def transform(self, logs: DataFrame, with_ports: bool = True,
                   keep: tuple[str, ...] = ()) -> DataFrame:
         cols = self.columns(with_ports)
-        return logs.select("record_id", "event_ts", *keep, *[c.alias(n) for n, c in cols.items()])
+        return self.with_agent_flag(logs).select("record_id", "event_ts", *keep, *[c.alias(n) for n, c in cols.items()])
 
     @staticmethod
     def detector_inputs(features: DataFrame, vocabulary: list[str]) -> dict[str, Column]:
@@ -205,9 +227,9 @@ def flag_unknown_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised user agents and whether each is missing from the browser allowlist."""
     docs = one_per_record(iis_fields(_hits(spark, tables_dir)))
     featurizer = load_featurizer(spark, tables_dir)
-    return docs.select("record_id",
-                       webf.normalize_agent(F.col("cs_user_agent")).alias("user_agent"),
-                       featurizer.unknown_agent(F.col("cs_user_agent")).alias("unknown_agent"))
+    return featurizer.with_agent_flag(docs).select(
+        "record_id", webf.normalize_agent(F.col("cs_user_agent")).alias("user_agent"),
+        "unknown_agent")
 
 
 def unusual_method(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,3 +196,19 @@ def test_alert_table_keeps_one_folder_per_family_and_day(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(path, "log_type=IIS"))) == ["day=2024-01-01",
                                                                        "day=2024-01-02"]
     assert read_alerts(spark, path).count() == 30
+
+
+def test_agent_flag_is_the_same_inline_and_joined(spark):
+    from logward.plans.iis import WebFeaturizer
+
+    rows = spark.createDataFrame([("r1", "Mozilla/5.0+(X11)"), ("r2", " curl/8 "), ("r3", None),
+                                  ("r4", "Mozilla/5.0 (X11)"), ("r4", "Mozilla/5.0 (X11)")],
+                                 "record_id string, cs_user_agent string")
+    featurizer = WebFeaturizer([], [], ["Mozilla/5.0 (X11)", "Opera"])
+
+    def flags(f):
+        return sorted((r["record_id"], r["unknown_agent"]) for r in f.with_agent_flag(rows).collect())
+
+    inline = flags(featurizer)
+    featurizer.INLINE_ALLOWLIST = 0
+    assert flags(featurizer) == inline == [("r1", 0), ("r2", 1), ("r3", 1), ("r4", 0), ("r4", 0)]
