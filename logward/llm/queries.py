@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logward.llm.curve_packing import pack_documents
+from logward.llm.decontamination import find_benchmark_text
+from logward.llm.jaccard_join import join_similar
 from logward.llm.language_mixture import identify_languages, train_languages
 from logward.llm.length_histogram import context_totals, length_histogram
 from logward.llm.token_cache import tokenizer_file
 from logward.llm.token_files import read_digests, write_token_files
+from logward.llm.toxicity import score_toxicity, train_toxicity
 from logward.llm.url_rules import judge_urls
 from logward.session import work_path
 
@@ -73,3 +76,22 @@ def context_length_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens kept whole or cut by every context limit."""
     docs = _table(spark, tables_dir, "documents")
     return context_totals(length_histogram(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", "toxic")
+    scored = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "neighbours")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose three-word shingles overlap by 90 percent."""
+    return join_similar(_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find every benchmark item in every document."""
+    return find_benchmark_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -71,12 +71,33 @@ def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+class SpanHasher:
+    """Gives 64-bit hashes of spans of ``data``, all from one prefix sum."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        power, self._inverse = _powers_for(len(data) + 1)
+        self._prefix = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=self._prefix[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._prefix[ends] - self._prefix[starts]) * self._inverse[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span ``data[start:end]``, from one prefix sum."""
-    power, inverse = _powers_for(len(data) + 1)
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * inverse[starts])
+    """A 64-bit hash of each span ``data[start:end]``."""
+    return SpanHasher(data)(starts, ends)
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a joined buffer, and word bounds per text."""
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    return starts, ends, np.concatenate([[0], np.searchsorted(starts, np.flatnonzero(data == END))])
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """``data`` with A-Z in lower case."""
+    return _LOWER[data]
 
 
 def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,11 +106,9 @@ def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     A-Z are lower-cased; words are runs of anything but ASCII white space.
     Text ``i`` owns the words ``bounds[i]:bounds[i + 1]``.
     """
-    data = _LOWER[data]
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    bounds = np.searchsorted(starts, np.flatnonzero(data == END))
-    return span_hashes(data, starts, ends), starts, ends, np.concatenate([[0], bounds])
+    data = lower(data)
+    starts, ends, bounds = word_spans(data)
+    return span_hashes(data, starts, ends), starts, ends, bounds
 
 
 def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
