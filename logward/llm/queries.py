@@ -15,6 +15,7 @@ from logward.llm.decontamination import find_benchmark_text
 from logward.llm.jaccard_join import join_similar
 from logward.llm.language_mixture import identify_languages, train_languages
 from logward.llm.length_histogram import context_totals, length_histogram
+from logward.llm.line_alignment import delete_repeated_lines
 from logward.llm.token_cache import tokenizer_file
 from logward.llm.token_files import read_digests, write_token_files
 from logward.llm.toxicity import score_toxicity, train_toxicity
@@ -95,3 +96,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find every benchmark item in every document."""
     return find_benchmark_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete from every document the passages that an earlier one holds."""
+    return delete_repeated_lines(_table(spark, tables_dir, "documents")) \
+        .select("doc_id", "text", "removed_lines")
