@@ -16,6 +16,7 @@ from logward.llm.jaccard_join import join_similar
 from logward.llm.language_mixture import identify_languages, train_languages
 from logward.llm.length_histogram import context_totals, length_histogram
 from logward.llm.line_alignment import delete_repeated_lines
+from logward.llm.search import search
 from logward.llm.token_cache import tokenizer_file
 from logward.llm.token_files import read_digests, write_token_files
 from logward.llm.toxicity import score_toxicity, train_toxicity
@@ -102,3 +103,9 @@ def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete from every document the passages that an earlier one holds."""
     return delete_repeated_lines(_table(spark, tables_dir, "documents")) \
         .select("doc_id", "text", "removed_lines")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every hundredth one."""
+    docs = _table(spark, tables_dir, "documents")
+    return search(docs.where("doc_id % 100 = 0"), docs)
