@@ -28,6 +28,13 @@ QUERIES = 20_000
 SHARD = 4_000_000
 BLOCK = 64
 FIRST_BLOCKS = 4
+#: A shard's terms that one in so many documents holds are common, up to a number.
+COMMON_SHARE = 24
+COMMON_TERMS = 512
+#: Queries whose common terms are scored together.
+TOGETHER = 128
+#: Scores are rounded to six places; closer ones are ties.
+CLOSE = 1e-5
 
 
 @dataclass
@@ -89,13 +96,27 @@ def _frequencies(shared):
 
 
 class Shard:
-    """An inverted index of some documents for the terms of a block of queries."""
+    """An inverted index of some documents for the terms of a block of queries.
 
-    def __init__(self, terms: np.ndarray, docs: np.ndarray, weights: np.ndarray, size: int) -> None:
+    Terms that many of the documents hold are rows of a matrix instead of
+    postings, so one product scores them for many queries.
+    """
+
+    def __init__(self, terms: np.ndarray, docs: np.ndarray, weights: np.ndarray, size: int, known: int) -> None:
+        self.size, self.blocks_at = size, np.arange(0, size, BLOCK)
+        held = np.bincount(terms, minlength=known)
+        common = np.argsort(-held, kind="stable")[:COMMON_TERMS]
+        common = common[held[common] * COMMON_SHARE > size]
+        self.column = np.full(known, -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.common = np.zeros((len(common), size))
+        self.common[self.column[terms[dense]], docs[dense]] = weights[dense]
+        terms, docs, weights = terms[~dense], docs[~dense], weights[~dense]
         order = np.lexsort((docs, terms))
-        self.size, self.docs, self.weights = size, docs[order], weights[order]
+        self.docs, self.weights = docs[order], weights[order]
         # Runs of one term in one block, with the largest weight of each.
-        blocks = size // BLOCK + 1
+        blocks = len(self.blocks_at)
         cells = terms[order] * blocks + self.docs // BLOCK
         self.starts = np.flatnonzero(np.diff(cells, prepend=-1))
         self.blocks = cells[self.starts] % blocks
@@ -103,40 +124,56 @@ class Shard:
         self.highest = np.maximum.reduceat(self.weights, self.starts) if len(cells) else self.weights
         self.starts = np.append(self.starts, len(cells))
 
-    def _scores(self, runs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def common_scores(self, queries: Queries, start: int, stop: int) -> np.ndarray:
+        """What common terms add to the score of every document, for some queries."""
+        mine = slice(queries.bounds[start], queries.bounds[stop])
+        rows = np.repeat(np.arange(stop - start), np.diff(queries.bounds[start:stop + 1]))
+        columns = self.column[queries.terms[mine]]
+        own = np.zeros((stop - start, len(self.common)))
+        own[rows[columns >= 0], columns[columns >= 0]] = queries.weights[mine][columns >= 0]
+        return own @ self.common
+
+    def _add(self, scores: np.ndarray, runs: np.ndarray, own: np.ndarray) -> None:
         first = self.starts[runs]
         count = self.starts[runs + 1] - first
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.bincount(self.docs[at], np.repeat(own, count) * self.weights[at], self.size)
+        scores += np.bincount(self.docs[at], np.repeat(own, count) * self.weights[at], self.size)
+
+    def best(self, scores: np.ndarray, terms: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents of the ``k`` highest scores, ties included, and the scores.
 
-    def best(self, terms: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents of the ``k`` highest scores, ties included, and the scores."""
+        ``scores`` holds what the common terms add.  Until a block is evaluated, it
+        is a lower bound, so the k-th highest is a safe floor at any time.
+        """
         low, high = np.searchsorted(self.terms, terms), np.searchsorted(self.terms, terms, side="right")
         count = high - low
         runs = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         own = np.repeat(own, count)
-        ceiling = np.bincount(self.blocks[runs], own * self.highest[runs], self.size // BLOCK + 1)
+        blocks = self.blocks[runs]
+        ceiling = np.bincount(blocks, own * self.highest[runs], len(self.blocks_at)) \
+            + np.maximum.reduceat(scores, self.blocks_at)
         picked = np.zeros(len(ceiling), bool)
         picked[np.argsort(-ceiling)[:FIRST_BLOCKS]] = True
-        now = picked[self.blocks[runs]]
-        scores = self._scores(runs[now], own[now])
-        floor = np.partition(scores, -k)[-k] if self.size > k else 0.0
-        later = ~picked & (ceiling >= floor * (1 - 1e-9))
-        now = later[self.blocks[runs]]
-        scores += self._scores(runs[now], own[now])
+        now = picked[blocks]
+        self._add(scores, runs[now], own[now])
         if self.size > k:
-            floor = max(np.partition(scores, -k)[-k], 1e-300)
-        docs = np.flatnonzero(scores >= max(floor, 1e-300))
-        return docs, scores[docs]
+            picked |= ceiling < np.partition(scores, -k)[-k] - CLOSE
+        now = ~picked[blocks]
+        self._add(scores, runs[now], own[now])
+        floor = np.partition(scores, -k)[-k] - CLOSE if self.size > k else 0.0
+        docs = np.flatnonzero((scores >= floor) & (scores > 0))
+        return docs, np.round(scores[docs], 6)
 
 
 def _search(shared, mean: float, k: int):
     def answers(queries: Queries, parts: list[tuple], doc_ids: list[int | None]) -> pa.RecordBatch:
-        shard = Shard(*(np.concatenate(x) for x in zip(*parts)), len(doc_ids))
+        shard = Shard(*(np.concatenate(x) for x in zip(*parts)), len(doc_ids), len(queries.known))
         out: tuple[list, list, list] = ([], [], [])
         for row, query in enumerate(queries.ids):
+            if row % TOGETHER == 0:
+                common = shard.common_scores(queries, row, min(row + TOGETHER, len(queries.ids)))
             mine = slice(queries.bounds[row], queries.bounds[row + 1])
-            docs, scores = shard.best(queries.terms[mine], queries.weights[mine], k)
+            docs, scores = shard.best(common[row % TOGETHER], queries.terms[mine], queries.weights[mine], k)
             found = sorted(zip((-scores).tolist(), (doc_ids[d] is None for d in docs), (doc_ids[d] or 0 for d in docs)))
             for score, missing, doc in found[:k]:
                 out[0].append(query)
