@@ -150,7 +150,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, percent: int = 80
     """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` for each item that a document holds.
 
     ``similarity`` is the weighted share of the item's shingles that stand
-    together in the document; ``first_word`` is the place of the best match.  Words
+    together in the document; ``first_word`` is where the window that found it starts,
+    which may be some words off the item's first.  Words
     are split at ASCII white space, and A-Z are lower-cased.  An item of fewer than
     five words is one shingle.
 
