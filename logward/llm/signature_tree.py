@@ -14,6 +14,8 @@ import numpy as np
 FAN_OUT = 8
 #: Pairs of nodes compared at once.
 STEP = 1 << 15
+#: Pairs of nodes whose children are looked at together.
+OPENED = 1 << 12
 
 
 @dataclass
@@ -34,7 +36,7 @@ class Level:
 def build(sets: list[np.ndarray]) -> list[Level]:
     """Levels from the single sets up to one root."""
     sizes = np.array([len(s) for s in sets])
-    width = max(64, 1 << int(16 * sizes.max() - 1).bit_length())
+    width = max(64, 1 << int(2 * sizes.max() - 1).bit_length())
     bits = np.zeros((len(sets), width // 8), np.uint8)
     for row, tokens in zip(bits, sets):
         place = (tokens & np.uint64(width - 1)).astype(np.int64)
@@ -80,30 +82,31 @@ def join(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[
     sets, sides = [sets[k] for k in order], sides[order]
     both = sides[0] != sides[-1]
     levels = build(sets)
-    left = right = np.zeros(1, np.int64)
-    for level in levels[-2::-1]:
-        # Children of every pair that is left, each pair of children once.
-        grid = np.indices((FAN_OUT, FAN_OUT)).reshape(2, -1)
-        a = (left[:, None] * FAN_OUT + grid[0]).ravel()
-        b = (right[:, None] * FAN_OUT + grid[1]).ravel()
-        size = len(level.bitmaps)
-        kept = (a <= b) & (b < size)
-        a, b = a[kept], b[kept]
-        kept = _possible(level, a, b, percent)
-        left, right = a[kept], b[kept]
-    kept = (left < right) & ((sides[left] != sides[right]) if both else True)
-    parent = list(range(len(sets)))
-
-    def root(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = parent[parent[k]]
-            k = parent[k]
-        return k
-
+    group = np.arange(len(sets))
+    grid = np.indices((FAN_OUT, FAN_OUT)).reshape(2, -1)
     links = []
-    for a, b in zip(left[kept].tolist(), right[kept].tolist()):
-        x, y = root(a), root(b)
-        if x != y and similar(sets[a], sets[b], percent):
-            parent[y] = x
-            links.append((int(order[a]), int(order[b])))
+    # Pairs of nodes still to open; a bounded number is opened at once.
+    waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        depth, left, right = waiting.pop()
+        if len(left) > OPENED:
+            waiting.append((depth, left[OPENED:], right[OPENED:]))
+            left, right = left[:OPENED], right[:OPENED]
+        if depth:
+            # Children of every pair, each pair of children once.
+            a = (left[:, None] * FAN_OUT + grid[0]).ravel()
+            b = (right[:, None] * FAN_OUT + grid[1]).ravel()
+            kept = (a <= b) & (b < len(levels[depth - 1].bitmaps))
+            a, b = a[kept], b[kept]
+            kept = _possible(levels[depth - 1], a, b, percent)
+            waiting.append((depth - 1, a[kept], b[kept]))
+            continue
+        # Pairs that are connected by now need no look at their tokens.
+        kept = group[left] != group[right]
+        if both:
+            kept &= sides[left] != sides[right]
+        for a, b in zip(left[kept].tolist(), right[kept].tolist()):
+            if group[a] != group[b] and similar(sets[a], sets[b], percent):
+                group[group == group[b]] = group[a]
+                links.append((int(order[a]), int(order[b])))
     return links
