@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,19 +81,21 @@ def application_table(hits: DataFrame) -> DataFrame:
 
 
 def write_event_table(table: DataFrame, path: str) -> None:
-    """Store an event table partitioned by UTC event date, replacing re-run dates."""
+    """Store an event table in a new folder, partitioned by UTC event date."""
     # Rebalancing by date keeps a few files per date; AQE splits a date that
     # holds a large share of the rows over several tasks.
     (table.withColumn("event_date", utc_date(F.col("event_ts")))
           .hint("rebalance", "event_date")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("event_date").parquet(path))
+          .write.partitionBy("event_date").parquet(path))
 
 
 def _stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Store ``table`` as a run of its own below ``path``, so no row of an earlier run is in it."""
     columns = [c for c in table.columns if c != "event_data"]
-    write_event_table(one_per_record(table), path)
-    return spark.read.parquet(path).select(*columns)
+    run = f"{path}/run={uuid.uuid4().hex}"
+    write_event_table(one_per_record(table), run)
+    # With the schema given, a run without any record reads as an empty table.
+    return spark.read.schema(table.schema).parquet(run).select(*columns)
 
 
 # ---------------------------------------------------------------- jobs

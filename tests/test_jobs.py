@@ -104,3 +104,11 @@ def test_document_store_lands_overlapping_deliveries_once(spark, sf0001, tmp_pat
     assert before < want
     assert stored.count() == want
     assert stored.select("index_name", "record_id").distinct().count() == want
+
+
+def test_event_table_of_a_rerun_holds_its_own_input_alone(spark, sf0001, tmp_path):
+    hits = spark.read.parquet(f"{sf0001}/winlogbeat_hits.parquet")
+    tables, path = str(tmp_path / "tables"), str(tmp_path / "stored")
+    assert windows.system_event_table(spark, sf0001, path).count() > 0
+    hits.limit(0).write.parquet(f"{tables}/winlogbeat_hits.parquet")
+    assert windows.system_event_table(spark, tables, path).count() == 0
