@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 1 to 16 hex digits with an optional 0x/0X prefix: at most 64 bits.
-HEX_ID = r"^(0[xX])?[0-9A-Fa-f]{1,16}$"
+HEX_ID = r"^(0[xX])?[0-9A-Fa-f]{1,16}\z"
 # The same with a mandatory prefix, used to detect which fields hold ids.
-PREFIXED_HEX_ID = r"^0[xX][0-9A-Fa-f]{1,16}$"
+PREFIXED_HEX_ID = r"^0[xX][0-9A-Fa-f]{1,16}\z"
 
 
 def hex_to_decimal(text: Column) -> Column:

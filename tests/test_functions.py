@@ -111,11 +111,11 @@ def test_server_time_rejects_impossible_times(spark):
 
 def test_hex_to_decimal(spark):
     values = ["0x3e7", "1f4", "0xffffffffffffffff", "", "0xZZ", "0X1F4", "0x0", "-", "%%1833",
-              "0x" + "1" * 17, None]
+              "0x" + "1" * 17, "0x3e7\n", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(hex_to_decimal(F.col("v"))).collect()]
     assert got == ["999", "500", "18446744073709551615", "", None, "500", "0", None, None, None,
-                   None]
+                   None, None]
 
 
 def test_web_flags(spark):

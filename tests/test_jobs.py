@@ -48,6 +48,14 @@ def test_alerts_are_the_same_per_slice(spark, sf001):
         "log_type = 'DB' and status = 'alert'").count()
 
 
+def test_a_partial_last_slice_counts(spark, sf0001):
+    start, end = "2024-05-06T00:00:00Z", "2024-05-07T02:30:00Z"
+    counts = alerts.slice_counts(spark, sf0001, start, end)
+    assert counts.count() == 2 * 27
+    whole = alerts.slice_counts(spark, sf0001, start, "2024-05-07T02:00:00Z")
+    assert counts.where("window_start < '2024-05-07 02:00:00'").exceptAll(whole).count() == 0
+
+
 def test_document_store_rerun_adds_nothing(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     first = documents.land_log_documents(spark, sf0001, store).count()
