@@ -21,9 +21,9 @@ RUN_TO_END = {"availableNow": True}
 
 
 def table_source(tables_dir: str, family: str) -> detect.StreamSource:
-    """Stream the hit table of ``family`` inside ``tables_dir``."""
-    return detect.StreamSource(tables_dir, options={
-        "pathGlobFilter": f"{FAMILY_TABLES[family]}.parquet"})
+    """Stream the hit table of ``family`` inside ``tables_dir``, a file or a folder of part files."""
+    # A stream reads a single file only through a pattern.
+    return detect.StreamSource(f"{tables_dir}/{FAMILY_TABLES[family]}.parque[t]")
 
 
 def _await(*queries: StreamingQuery) -> None:

@@ -13,6 +13,7 @@ from logward.operators.scoring import LinearDetector
 from logward.plans import iis, mysql
 from logward.plans.common import load_detector
 from logward.plans.iis import WebFeaturizer, load_featurizer
+from logward.plans.streams import table_source
 from logward.session import ship_package
 from logward.sources.schemas import WINLOGBEAT_HIT
 from logward.sources.tables import table_path
@@ -223,3 +224,14 @@ def test_gap_function_keeps_state_for_older_rows():
     got = dict(zip(out["record_id"], out["time_between_requests"]))
     assert got == {"x": -999.0, "y": 7.0}
     assert state.get == (last + 7,)
+
+
+def test_table_source_reads_files_and_folders(spark, sf0001, tmp_path):
+    hits = spark.read.parquet(f"{sf0001}/filebeat_hits.parquet")
+    hits.repartition(3).write.parquet(str(tmp_path / "tables" / "filebeat_hits.parquet"))
+    for name, tables in (("file", sf0001), ("folder", str(tmp_path / "tables"))):
+        out = str(tmp_path / name)
+        stream = table_source(tables, "filebeat").read(spark, "filebeat")
+        stream.writeStream.format("parquet").option("checkpointLocation", out + "-state") \
+            .trigger(availableNow=True).start(out).awaitTermination()
+        assert spark.read.parquet(out).count() == hits.count()
