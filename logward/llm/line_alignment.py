@@ -1,16 +1,15 @@
-"""Repeated passages, found by aligning pairs of documents line by line.
+"""Repeated passages: runs of whole lines that an earlier document holds too.
 
-Documents that share a line meet at the first one that holds it.  Each such pair
-is aligned with patience diff, and common blocks of many words are deleted from
-the later document.  Pairs grow with the number of shared lines, not with the
-square of the documents that share one.
+Every common run of enough words is covered by its shortest runs of enough words, one
+starting and one ending at each of its lines.  So it suffices to know the
+first holder of each shortest run.  Their number grows with the lines, however many
+documents share one and however often a document repeats it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,145 +19,84 @@ from pyspark.sql import functions as F
 from logward.llm.components import stored
 from logward.llm.text import END, chunks, span_hashes, word_spans
 
-#: Words of a common block that is worth deleting.
+#: Words of a passage that is worth deleting.
 BLOCK_WORDS = 50
-#: Words of a line that can bring two documents together.
-LINE_WORDS = 3
-
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and number of words of every line of every text."""
-    for batch in batches:
-        for start, stop, data in chunks(batch.column("text")):
-            breaks = np.flatnonzero((data == 0x0A) | (data == END))
-            starts = np.concatenate([[0], breaks[:-1] + 1])
-            words = np.searchsorted(word_spans(data)[0], np.append(starts, len(data)))
-            bounds = pa.array(np.concatenate([[0], np.flatnonzero(data[breaks] == END) + 1]), pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                *(column.slice(start, stop - start) for column in batch.columns[:-1]),
-                pa.ListArray.from_arrays(bounds, pa.array(span_hashes(data, starts, breaks).view(np.int64))),
-                pa.ListArray.from_arrays(bounds, pa.array(np.diff(words), pa.int32())),
-            ], [*batch.schema.names[:-1], "lines", "words"])
-
-
-def patience(left: list[int], right: list[int]) -> list[tuple[int, int]]:
-    """Places of equal lines in both, rising on both sides.
-
-    Equal ends are matched first; then lines that occur once on either side are
-    anchors, of which the longest rising run stays; the gaps between are aligned alike.
-    """
-    found = []
-    gaps = [(0, len(left), 0, len(right))]
-    while gaps:
-        a, b, c, d = gaps.pop()
-        while a < b and c < d and left[a] == right[c]:
-            found.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and left[b - 1] == right[d - 1]:
-            b, d = b - 1, d - 1
-            found.append((b, d))
-        if a == b or c == d:
-            continue
-        here, there = Counter(left[a:b]), Counter(right[c:d])
-        place = {right[k]: k for k in range(c, d) if there[right[k]] == 1}
-        anchors = [(k, place[left[k]]) for k in range(a, b) if here[left[k]] == 1 and left[k] in place]
-        tails: list[int] = []
-        rows: list[int] = []
-        before: list[int] = []
-        for row, (_, at) in enumerate(anchors):
-            k = bisect_left(tails, at)
-            before.append(rows[k - 1] if k else -1)
-            tails[k:k + 1], rows[k:k + 1] = [at], [row]
-        row = rows[-1] if rows else -1
-        while row >= 0:
-            k, at = anchors[row]
-            found.append((k, at))
-            gaps.append((k + 1, b, at + 1, d))
-            b, d = k, at
-            row = before[row]
-        if anchors:
-            gaps.append((a, b, c, d))
-    return sorted(found)
-
-
-def common_blocks(later: list[int], words: list[int], earlier: list[int], least: int) -> list[tuple[int, int]]:
-    """``(first line, lines)`` of the blocks of ``later`` that ``earlier`` holds too.
-
-    Found blocks are taken out and the rest is aligned again, so that moved and
-    repeated passages are found as well.
-    """
-    known = set(earlier)
-    lines: list[int | None] = [line if line in known else None for line in later]
-    blocks = []
-    while True:
-        rest = [k for k, line in enumerate(lines) if line is not None]
-        new, start = [], 0
-        pairs = [(rest[a], b) for a, b in patience([lines[k] for k in rest], earlier)]
-        for k in range(1, len(pairs) + 1):
-            if k == len(pairs) or pairs[k] != (pairs[k - 1][0] + 1, pairs[k - 1][1] + 1):
-                first, count = pairs[start][0], k - start
-                if sum(words[first:first + count]) >= least:
-                    new.append((first, count))
-                start = k
-        if not new:
-            return sorted(blocks)
-        for first, count in new:
-            lines[first:first + count] = [None] * count
-        blocks += new
-
-
-def _align(least: int):
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+
+def _shortest_runs(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, hash, first line, line after the last)`` of the shortest runs of ``least`` words."""
+    breaks = np.flatnonzero((data == 0x0A) | (data == END))
+    starts = np.concatenate([[0], breaks[:-1] + 1])
+    words = np.searchsorted(word_spans(data)[0], np.append(starts, len(data)))
+    bounds = np.concatenate([[0], np.flatnonzero(data[breaks] == END) + 1])
+    line = np.arange(len(starts))
+    first = np.concatenate([line, np.searchsorted(words, words[1:] - least, side="right") - 1])
+    stop = np.concatenate([np.searchsorted(words, words[:-1] + least), line + 1])
+    text = np.searchsorted(bounds, np.concatenate([line, line]), side="right") - 1
+    whole = (first >= bounds[text]) & (stop <= bounds[text + 1])
+    whole[len(line):] &= stop[np.maximum(first[len(line):], 0)] != line + 1  # found from its first line already
+    text, first, stop = text[whole], first[whole], stop[whole]
+    return text, span_hashes(data, starts[first], breaks[stop - 1]), first - bounds[text], stop - bounds[text]
+
+
+def _runs(least: int):
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, cut = [], []
-            for key, later, words, earlier in zip(*(batch.column(k).to_pylist() for k in ("key", "lines", "words", "earlier"))):
-                found = common_blocks(later, words, earlier, least)
-                if found:
-                    keys.append(key)
-                    cut.append([k for first, count in found for k in range(first, first + count)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(cut, pa.list_(pa.int32()))], ["key", "cut"])
-    return align
+            for start, _, data in chunks(batch.column("text")):
+                text, run, first, stop = _shortest_runs(data, least)
+                row = pa.array(start + text)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(row), batch.column("key").take(row), pa.array(run.view(np.int64)),
+                    pa.array(first, pa.int32()), pa.array(stop, pa.int32())], ["doc_id", "key", "run", "first", "stop"])
+    return runs
 
 
 def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_lines(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFrame:
-    """``key`` (a hash of ``doc_id`` and ``text``) and ``cut``, the places of the lines to delete."""
+def repeated_runs(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFrame:
+    """``key`` (a hash of ``doc_id`` and ``text``) and ``runs``, the ``first`` and ``stop`` of lines to delete."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _key().alias("key"), "text").where("text != ''")
-    lined = stored(rows.mapInArrow(_lines, "doc_id long, key long, lines array<long>, words array<int>")
-                   .dropDuplicates(["key"]), "lines")
+    runs = stored(rows.mapInArrow(_runs(least), "doc_id long, key long, run long, first int, stop int"), "runs")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
-    single = lined.select(place.alias("place"), F.explode(F.arrays_zip("lines", "words")).alias("line")) \
-        .where(F.col("line.words") >= LINE_WORDS).select("place", F.col("line.lines").alias("line"))
-    first = single.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("end")) \
-        .where("first != end").select("line", "first")
-    pairs = single.join(first, "line").where("place != first") \
-        .select(F.col("place.key").alias("key"), F.col("first.key").alias("other")).distinct()
-    both = pairs.join(lined.select("key", "lines", "words"), "key") \
-        .join(lined.select(F.col("key").alias("other"), F.col("lines").alias("earlier")), "other")
-    # A document has at most as many partners as lines, so its cuts meet safely.
-    return both.select("key", "lines", "words", "earlier").mapInArrow(_align(least), "key long, cut array<int>") \
-        .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    holders = runs.groupBy("run").agg(F.min(place).alias("holder"), F.max(place).alias("end")) \
+        .where("holder != end").select("run", F.col("holder.key").alias("holder"))
+    return runs.select("run", "key", "first", "stop").join(holders, "run").where("key != holder") \
+        .groupBy("key").agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
+
+
+def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Each text without the lines of its runs, and how many these are."""
+    kept = []
+    for text, cut in zip(texts.to_pylist(), runs.to_pylist()):
+        if text is None:
+            kept.append(None)
+            continue
+        lines = text.split(b"\n")
+        depth = np.zeros(len(lines) + 1, np.int64)
+        np.add.at(depth, [run["first"] for run in cut], 1)
+        np.add.at(depth, [run["stop"] for run in cut], -1)
+        stays = np.cumsum(depth[:-1]) == 0
+        kept.append({"text": b"\n".join(compress(lines, stays)), "removed": len(lines) - int(stays.sum())})
+    return pa.array(kept, pa.struct([("text", pa.binary()), ("removed", pa.int32())]))
 
 
 def delete_repeated_lines(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without the passages that an earlier document holds, and ``removed_lines``.
 
     A passage is a run of whole lines of at least ``least`` words that stands in
-    both documents.  Earlier is the smaller ``doc_id``; a null id is the latest, and
+    both documents; all its places in the later one are deleted.  Earlier is the smaller ``doc_id``; a null id is the latest, and
     rows that share an id are ordered by a hash.  Rows equal in ``doc_id`` and ``text``
-    are one document and keep the same text.  A copy of an earlier document
-    ends up empty.  Null and empty texts stay as they are.  ``removed_lines`` counts
-    the deleted lines and replaces a column of that name.
+    are one document and keep the same text.  A copy of an earlier document of
+    ``least`` words ends up empty.  Null and empty texts stay as they are.  ``removed_lines``
+    counts the deleted lines and replaces a column of that name.
     """
-    found = repeated_lines(docs, least).withColumnRenamed("key", "_key")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_cut", k)), "\n")
-    return docs.drop("removed_lines").withColumn("_key", _key()) \
-        .join(found.withColumnRenamed("cut", "_cut"), "_key", "left") \
-        .withColumns({"text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept),
-                      "removed_lines": F.coalesce(F.size("_cut"), F.lit(0))}) \
+    without = F.arrow_udf(_without, "text binary, removed int")
+    found = repeated_runs(docs, least).select(F.col("key").alias("_key"), F.col("runs").alias("_runs"))
+    # Only the texts that lose lines are sent to Python.
+    cut = without(F.when(F.col("_runs").isNotNull(), F.col("text").cast("binary")), F.col("_runs"))
+    return docs.drop("removed_lines").withColumn("_key", _key()).join(found, "_key", "left").withColumn("_cut", cut) \
+        .withColumns({"text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.col("_cut.text").cast("string")),
+                      "removed_lines": F.coalesce("_cut.removed", F.lit(0))}) \
         .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")
