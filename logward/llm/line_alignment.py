@@ -21,13 +21,30 @@ from logward.llm.text import END, chunks, span_hashes, word_spans
 
 #: Words of a passage that is worth deleting.
 BLOCK_WORDS = 50
+#: Code points of scripts without spaces between words: Thai, Lao and Tibetan, Burmese,
+#: Khmer, Japanese syllables, Han characters, and their compatibility and narrow forms.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FF), (0x31F0, 0x31FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where words start; in scripts without spaces every character is one."""
+    at = np.flatnonzero((data >= 0xE0) & (data < 0xF8))
+    tail = [data[np.minimum(at + k, len(data) - 1)].astype(np.int64) & 0x3F for k in (1, 2, 3)]
+    code = (data[at].astype(np.int64) & 0x0F) << 12 | tail[0] << 6 | tail[1]
+    code = np.where(data[at] < 0xF0, code, (code & 0x7FFF) << 6 | tail[2])
+    unspaced = np.zeros(len(at), bool)
+    for first, last in UNSPACED:
+        unspaced |= (code >= first) & (code <= last)
+    starts = word_spans(data)[0]
+    return np.union1d(starts, at[unspaced]) if unspaced.any() else starts
 
 
 def _shortest_runs(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(text, hash, first line, line after the last)`` of the shortest runs of ``least`` words."""
     breaks = np.flatnonzero((data == 0x0A) | (data == END))
     starts = np.concatenate([[0], breaks[:-1] + 1])
-    words = np.searchsorted(word_spans(data)[0], np.append(starts, len(data)))
+    words = np.searchsorted(_word_starts(data), np.append(starts, len(data)))
     bounds = np.concatenate([[0], np.flatnonzero(data[breaks] == END) + 1])
     line = np.arange(len(starts))
     first = np.concatenate([line, np.searchsorted(words, words[1:] - least, side="right") - 1])
@@ -86,7 +103,9 @@ def delete_repeated_lines(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFram
     """``docs`` without the passages that an earlier document holds, and ``removed_lines``.
 
     A passage is a run of whole lines of at least ``least`` words that stands in
-    both documents; all its places in the later one are deleted.  Earlier is the smaller ``doc_id``; a null id is the latest, and
+    both documents; all its places in the later one are deleted.  Words are split at white
+    space, and in scripts without spaces, such as Chinese, Japanese and Thai, each character
+    counts as a word.  Earlier is the smaller ``doc_id``; a null id is the latest, and
     rows that share an id are ordered by a hash.  Rows equal in ``doc_id`` and ``text``
     are one document and keep the same text.  A copy of an earlier document of
     ``least`` words ends up empty.  Null and empty texts stay as they are.  ``removed_lines``
