@@ -1,15 +1,13 @@
-"""Benchmark items that occur in documents, found by SimHash windows.
+"""Benchmark items that occur in documents, found by their rarest shingles.
 
-Every run of words as long as an item (to the next lower size of ``SIZES``)
-has a 64-bit SimHash.  Fingerprints within ``RADIUS`` bits of an item's agree in one
-of four 16-bit blocks up to one bit, so an index of the blocks with all one-bit
-changes finds them all.  Candidates are then verified: the share of the item's
-five-word shingles near the window, weighted by how few items hold each.
+An item counts as held if enough of its five-word shingles, weighted by how few items
+hold each, stand together in a document.  So little may be missing that one of
+the item's rarest shingles is always there.  An index of these finds every candidate,
+whatever was changed, inserted or left out, and each candidate is then measured.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -21,123 +19,115 @@ from pyspark.sql import types as T
 
 from logward.llm.text import END, chunks, shingle_hashes, words
 
-#: Window sizes in words; an item is sought by the largest that it fills.
-SIZES = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12]
-while SIZES[-1] < 1 << 30:
-    SIZES.append(SIZES[-1] * 5 // 4)
-#: Bits in which a window may differ: four blocks of at most one bit, and three more.
-RADIUS = 7
 SHINGLE = 5
 #: Items matched in one pass over the documents.
 ITEMS = 20_000
-#: Words whose votes are held at once.
-WORDS = 1 << 17
+#: Most bits of a shingle's hash that are looked up before the hash itself.
+FILTER_BITS = 24
 
 
-#: The bits of a byte, each in a byte of its own.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8), bitorder="little").view(np.uint64)
-_TOPS = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(sum(1 << (56 - 7 * k) for k in range(8)))
-
-
-def simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """The SimHash of each run of words, for every size that fits.
-
-    Each word votes with the bits of its hash.  Up to 127 words, eight counters
-    share an integer: differences of running totals are exact, carries included.
-    """
-    sizes = [size for size in sizes if size <= len(hashes)]
-    octets = hashes.view(np.uint8).reshape(-1, 8)
-    short = [size for size in sizes if size < 128]
-    if short:
-        totals = np.zeros((8, len(hashes) + 1), np.uint64)
-        for k in range(8):
-            np.cumsum(_SPREAD[octets[:, k]], out=totals[k, 1:])
-        for size in short:
-            prints = np.empty((len(hashes) - size + 1, 8), np.uint8)
-            # A majority of votes sets the top bit of a counter.
-            rest = np.uint64(0x0101010101010101 * (127 - size // 2))
-            for k in range(8):
-                votes = totals[k, size:] - totals[k, :-size] + rest
-                prints[:, k] = (((votes & _TOPS) >> np.uint64(7)) * _GATHER) >> np.uint64(56)
-            yield size, prints.view(np.uint64).ravel()
-    if len(short) < len(sizes):
-        totals = np.zeros((len(hashes) + 1, 64), np.int32)
-        np.cumsum(np.unpackbits(octets, axis=1), axis=0, dtype=np.int32, out=totals[1:])
-        for size in sizes[len(short):]:
-            yield size, np.packbits((totals[size:] - totals[:-size]) > size // 2, axis=1).view(np.uint64).ravel()
+def _ranges(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ranges ``first:stop``, and the range that each belongs to."""
+    count = stop - first
+    owner = np.repeat(np.arange(len(first)), count)
+    return np.arange(len(owner)) + np.repeat(first - np.cumsum(count) + count, count), owner
 
 
 class ItemIndex:
-    """Fingerprints of a block of items by window size, and their weighted shingles."""
+    """The weighted shingles of a block of items, and the items by their rarest ones."""
 
-    def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.ids, self.shingles, self.lengths = [], [], []
-        windows = defaultdict(list)
+    def __init__(self, items: list[tuple[object, str]], percent: int) -> None:
+        self.ids, self.lengths = [], []
+        texts, shingles, firsts = [], [], []
         for item, text in items:
-            data = np.frombuffer(text.encode("utf-8") + bytes([END]), np.uint8)
-            hashes = words(data)[0]
-            if not len(hashes):
-                continue
-            size = max(s for s in SIZES if s <= len(hashes))
-            _, prints = next(simhashes(hashes, [size]))
-            for place in {0, len(prints) - 1}:
-                windows[size].append((int(prints[place]), len(self.ids), place))
-            self.ids.append(item)
-            self.lengths.append(len(hashes))
-            self.shingles.append(np.unique(shingle_hashes(hashes, min(SHINGLE, len(hashes)))))
-        holders = Counter(s for shingles in self.shingles for s in shingles.tolist())
-        self.weights = [np.array([1 / holders[s] for s in shingles.tolist()]) for shingles in self.shingles]
-        self.windows = {size: self._blocks(found) for size, found in windows.items()}
-
-    @staticmethod
-    def _blocks(found: list[tuple[int, int, int]]) -> tuple:
-        prints = np.array([f[0] for f in found], np.uint64)
-        changes = np.array([0, *(1 << k for k in range(16))])
-        blocks = []
-        for k in range(4):
-            values = (((prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)[:, None] ^ changes).ravel()
-            order = np.argsort(values, kind="stable")
-            blocks.append((np.searchsorted(values[order], np.arange((1 << 16) + 1)), order // len(changes)))
-        return prints, np.array([f[1] for f in found]), np.array([f[2] for f in found]), blocks
-
-    def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """``(window, item)`` of all fingerprints within the radius; the window is where the item starts."""
-        known, items, places, blocks = self.windows[size]
-        for k, (bounds, owners) in enumerate(blocks):
-            values = prints.view(np.uint16)[k::4]
-            counts = (bounds[1:] - bounds[:-1])[values]
-            at = np.flatnonzero(counts)
-            window = np.repeat(at, counts[at])
-            stop = np.cumsum(counts[at])
-            owner = owners[np.arange(len(window)) + np.repeat(bounds[values[at]] - stop + counts[at], counts[at])]
-            close = np.bitwise_count(prints[window] ^ known[owner]) <= RADIUS
-            yield from zip((window[close] - places[owner[close]]).tolist(), items[owner[close]].tolist())
+            hashes = words(np.frombuffer(text.encode("utf-8") + bytes([END]), np.uint8))[0]
+            if len(hashes):
+                self.ids.append(item)
+                self.lengths.append(len(hashes))
+                found, first = np.unique(shingle_hashes(hashes, min(SHINGLE, len(hashes))), return_index=True)
+                texts.append(hashes)
+                shingles.append(found)
+                firsts.append(first)
+        none = [np.zeros(0, np.uint64)]
+        self.known, holders = np.unique(np.concatenate(shingles or none), return_counts=True)
+        vocabulary, uses = np.unique(np.concatenate(texts or none), return_counts=True)
+        self.bits = np.uint64(64 - min(FILTER_BITS, max(16, len(self.known).bit_length() + 4)))
+        self.maybe = np.zeros(1 << (64 - int(self.bits)), bool)
+        self.maybe[(self.known >> self.bits).astype(np.int64)] = True
+        self.shingles = [np.searchsorted(self.known, found) for found in shingles]
+        self.weights = [1 / holders[found] for found in self.shingles]
+        keys, owners = [], []
+        for item, (hashes, first) in enumerate(zip(texts, firsts)):
+            found, weights = self.shingles[item], self.weights[item]
+            use = uses[np.searchsorted(vocabulary, hashes)]
+            rarest = np.min([use[np.minimum(first + k, len(use) - 1)] for k in range(SHINGLE)], axis=0)
+            order = np.lexsort((rarest, -weights))
+            # More weight than may be missing, so a held item has one of these.
+            enough = np.cumsum(weights[order]) > (1 - percent / 100 + 1e-9) * weights.sum()
+            order = order[:int(np.argmax(enough)) + 1] if enough.any() else order
+            keys.append(found[order])
+            owners.append(np.full(len(order), item))
+        key, owner = (np.concatenate(x or [np.zeros(0, np.int64)]) for x in (keys, owners))
+        order = np.argsort(key, kind="stable")
+        self.owners = owner[order]
+        self.bounds = np.searchsorted(key[order], np.arange(len(self.known) + 1))
+
+    def _places(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``text * len(known) + shingle`` and first word of all known shingles, in this order."""
+        found, places = [], []
+        for size in {min(SHINGLE, length) for length in self.lengths}:
+            there = shingle_hashes(hashes, size)
+            at = np.flatnonzero(self.maybe[(there >> self.bits).astype(np.int64)])
+            shingle = np.minimum(np.searchsorted(self.known, there[at]), len(self.known) - 1)
+            text = np.searchsorted(bounds, at, side="right") - 1
+            whole = (self.known[shingle] == there[at]) & (at + size <= bounds[text + 1])
+            found.append(text[whole] * len(self.known) + shingle[whole])
+            places.append(at[whole])
+        found, places = np.concatenate(found), np.concatenate(places)
+        order = np.lexsort((places, found))
+        return found[order], places[order]
 
     def matches(self, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[tuple[int, int, float, int]]:
         """``(text, item, similarity, first word)``, the best place for each text and item."""
-        near: set[tuple[int, int]] = set()
-        longest = max(self.windows, default=0)
-        for start in range(0, len(hashes), WORDS):
-            part = hashes[start:start + WORDS + longest - 1]
-            for size, prints in simhashes(part, sorted(self.windows)):
-                near.update((start + at, item) for at, item in self.near(prints[:WORDS], size))
-        shingles = {size: shingle_hashes(hashes, size) for size in {min(SHINGLE, n) for n in self.lengths}}
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for at, item in near:
-            length = self.lengths[item]
-            text = int(np.searchsorted(bounds, min(max(at, 0) + length // 2, len(hashes) - 1), side="right")) - 1
-            size, slack = min(SHINGLE, length), length // 8
-            first = max(at - slack, int(bounds[text]))
-            last = min(at + length + slack, int(bounds[text + 1])) - size + 1
-            there = np.append(np.sort(shingles[size][first:max(last, first)]), np.uint64(0))
-            held = there[np.searchsorted(there[:-1], self.shingles[item])] == self.shingles[item]
+        if not self.ids:
+            return
+        found, places = self._places(hashes, bounds)
+        text, shingle = np.divmod(np.unique(found), len(self.known))
+        at, owner = _ranges(self.bounds[shingle], self.bounds[shingle + 1])
+        for pair in np.unique(text[owner] * len(self.ids) + self.owners[at]).tolist():
+            text, item = divmod(pair, len(self.ids))
+            wanted = text * len(self.known) + self.shingles[item]
+            first, stop = np.searchsorted(found, wanted), np.searchsorted(found, wanted, side="right")
             weights = self.weights[item]
-            share = float(weights[held].sum() / weights.sum())
-            if share * 100 >= percent - 1e-9:
-                best[text, item] = max(best.get((text, item), (0.0, 0)), (share, int(bounds[text]) - max(at, first)))
-        for (text, item), (share, place) in best.items():
-            yield text, item, share, -place
+            least = (percent - 1e-9) / 100 * weights.sum()
+            if weights[stop > first].sum() >= least:
+                at, shingle = _ranges(first, stop)
+                length = self.lengths[item]
+                span = length + 2 * (length // 8) - min(SHINGLE, length)
+                held, place = _densest(places[at], shingle, weights, span)
+                if held >= least:
+                    yield text, item, float(held / weights.sum()), place - int(bounds[text])
+
+
+def _densest(places: np.ndarray, shingles: np.ndarray, weights: np.ndarray, span: int) -> tuple[float, int]:
+    """The most weight of different shingles that start within ``span`` words, and the first one's place.
+
+    ``places`` rise for each shingle, and equal shingles stand together.
+    """
+    order = np.argsort(places, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    again = np.zeros(len(order), np.int64)
+    again[1:] = np.where(shingles[1:] == shingles[:-1], rank[:-1] + 1, 0)
+    places, shingles, again = places[order], shingles[order], again[order]
+    # A shingle counts for each start from which it is in reach and not yet seen.
+    gain = np.zeros(len(order) + 1)
+    np.add.at(gain, np.maximum(again, np.searchsorted(places, places - span)), weights[shingles])
+    gain[1:] -= weights[shingles]
+    held = np.cumsum(gain[:-1])
+    best = int(np.argmax(held >= held.max() - 1e-9))
+    stop = np.searchsorted(places, places[best] + span, side="right")
+    return weights[np.unique(shingles[best:stop])].sum(), int(places[best])
 
 
 def _blocks_of(rows: Iterable, size: int) -> Iterator[list]:
@@ -149,11 +139,10 @@ def _blocks_of(rows: Iterable, size: int) -> Iterator[list]:
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` for each item that a document holds.
 
-    ``similarity`` is the weighted share of the item's shingles that stand
-    together in the document; ``first_word`` is where the window that found it starts,
-    which may be some words off the item's first.  Words
-    are split at ASCII white space, and A-Z are lower-cased.  An item of fewer than
-    five words is one shingle.
+    ``similarity`` is the largest weighted share of the item's shingles that stand
+    together in the document, within a quarter more words than the item has; ``first_word``
+    is where the first of them starts.  Words are split at ASCII white space, and A-Z
+    are lower-cased.  An item of fewer than five words is one shingle.
 
     Null or empty texts match nothing.  Rows that repeat a ``doc_id`` or an
     ``item_id`` give rows of their own.  Other columns are ignored.  A benchmark of
@@ -167,7 +156,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, percent: int = 80
     found = spark.createDataFrame([], schema)
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator()
     for block in _blocks_of(items, ITEMS):
-        shared = spark.sparkContext.broadcast(ItemIndex([(row.item_id, row.text) for row in block]))
+        shared = spark.sparkContext.broadcast(ItemIndex([(row.item_id, row.text) for row in block], percent))
         found = found.union(docs.select("doc_id", "text").mapInArrow(_matcher(shared, percent), schema))
     return found
 
