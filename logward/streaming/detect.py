@@ -90,12 +90,11 @@ def start_mysql_detector(spark: SparkSession, source: StreamSource, detector: Li
 def iis_stream_logs(hits: DataFrame, ttl: str = "2 days") -> DataFrame:
     """IIS rows of a hit stream, repeats dropped, with per-client gaps kept in state.
 
-    The watermark trails event time by ``ttl``: repeated deliveries within
-    it are dropped once, and client state idle for longer expires.
+    There is no watermark, since Spark drops the rows behind one: part files may
+    arrive in any order, and one future timestamp would discard all later rows.
+    So record ids and each client's last request stay in state for good.
     """
-    docs = iis_fields(hits).withWatermark("event_ts", ttl).dropDuplicatesWithinWatermark(
-        ["record_id"])
-    return stream_request_gaps(docs, ttl)
+    return stream_request_gaps(iis_fields(hits).dropDuplicates(["record_id"]), ttl)
 
 
 def start_iis_detector(spark: SparkSession, source: StreamSource, detector: LinearDetector,

@@ -5,8 +5,8 @@ server time lives in keyed state (``applyInPandasWithState``).  Within a
 micro-batch a client's rows are sorted by server time, event time and
 record id.  A gap longer than ``ttl`` counts as a new sequence (-999.0),
 a row older than the state saved by an earlier batch gets -999.0 and
-leaves the state alone, and idle state is dropped once the event-time
-watermark passes its last server time plus ``ttl``.
+leaves the state alone.  Idle state is kept unless the caller lets it
+expire, because Spark then drops every row behind the watermark.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ def _nanos(values: pd.Series) -> np.ndarray:
     return values.to_numpy(dtype="datetime64[ns]").astype("int64")
 
 
-def gap_function(ttl_seconds: int):
+def gap_function(ttl_seconds: int, expire: bool = True):
     """The per-client state function for ``applyInPandasWithState``.
 
     It works on NumPy arrays: a client's rows of one micro-batch are
     ordered with one ``lexsort`` (server time, event time with nulls
-    first, record id), as the batch window orders them.
+    first, record id), as the batch window orders them.  With ``expire``,
+    idle state is dropped once the event-time watermark passes its last
+    server time plus ``ttl_seconds``.
     """
     null_nanos = np.iinfo(np.int64).min
 
@@ -77,8 +79,9 @@ def gap_function(ttl_seconds: int):
             if len(fresh):
                 newest = int(fresh[-1]) if last is None else max(last, int(fresh[-1]))
                 expiry_ms = (newest + ttl_seconds) * 1000
-                watermark = state.getCurrentWatermarkMs()
-                if expiry_ms > watermark:
+                if not expire:
+                    state.update((newest,))
+                elif expiry_ms > state.getCurrentWatermarkMs():
                     state.update((newest,))
                     state.setTimeoutTimestamp(expiry_ms)
                 else:
@@ -88,14 +91,16 @@ def gap_function(ttl_seconds: int):
     return per_client
 
 
-def stream_request_gaps(docs: DataFrame, ttl: str = "2 days", client: str = "c_ip") -> DataFrame:
-    """Add ``time_between_requests`` to a watermarked stream of IIS rows.
+def stream_request_gaps(docs: DataFrame, ttl: str = "2 days", client: str = "c_ip",
+                        expire: bool = False) -> DataFrame:
+    """Add ``time_between_requests`` to a stream of IIS rows.
 
-    ``docs`` must carry ``record_id``, ``event_ts`` (with a watermark),
-    ``servertime`` and ``client``.  Rows with a null client or server time
-    get null.
+    ``docs`` must carry ``record_id``, ``event_ts``, ``servertime`` and
+    ``client``.  Rows with a null client or server time get null.  With
+    ``expire``, ``event_ts`` needs a watermark: idle clients' state is dropped
+    behind it, and so are rows that arrive later.
     """
     schema = T.StructType([*docs.schema.fields, T.StructField(GAP_COLUMN, T.DoubleType())])
     return docs.groupBy(client).applyInPandasWithState(
-        gap_function(parse_seconds(ttl)), schema, "last_servertime LONG", "append",
-        GroupStateTimeout.EventTimeTimeout)
+        gap_function(parse_seconds(ttl), expire), schema, "last_servertime LONG", "append",
+        GroupStateTimeout.EventTimeTimeout if expire else GroupStateTimeout.NoTimeout)

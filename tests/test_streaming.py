@@ -169,6 +169,21 @@ def test_watermark_emits_each_window_once_and_drops_late_rows(spark, tmp_path):
     assert got == [(t, "sqli_time"), (t + timedelta(hours=2), "sqli_union")]
 
 
+def test_old_rows_of_later_batches_are_kept_once(spark, tmp_path):
+    ship_package(spark)
+    t0 = datetime(2024, 5, 6, 10, 0, 0)
+    new, old = _iis_hit("new", t0 + timedelta(days=30), "10.0.0.1"), _iis_hit("old", t0, "10.0.0.1")
+    other, after = _iis_hit("other", t0, "10.0.0.2"), _iis_hit("after", t0 + timedelta(days=30, seconds=5), "10.0.0.1")
+    source = detect.StreamSource(str(tmp_path / "landing"), options={"maxFilesPerTrigger": "1"})
+    for rows in ([new], [new], [old, other], [old, other, after, new]):
+        spark.createDataFrame(rows, WINLOGBEAT_HIT).coalesce(1).write.mode("append").parquet(source.path)
+        q = detect.start_request_gaps(spark, source, str(tmp_path / "gaps"), str(tmp_path / "ckpt"), trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = sorted((r.record_id, r.time_between_requests) for r in spark.read.parquet(str(tmp_path / "gaps")).collect())
+    assert got == [("after", 5.0), ("new", -999.0), ("old", -999.0), ("other", -999.0)]
+
+
 class _State:
     """Stand-in for Spark's GroupState in direct calls of the state function."""
 
