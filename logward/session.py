@@ -43,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
+        conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
