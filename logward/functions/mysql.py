@@ -113,6 +113,26 @@ def cleaned_query_length(query: Column) -> Column:
     return F.coalesce(F.length(strip_punctuation(query)), F.lit(0))
 
 
+def statement_shape(query: Column) -> Column:
+    """``query`` without its literals, so that statements of one kind become equal.
+
+    Quoted texts and tokens that begin with a digit become ``?``, white space becomes
+    single spaces, and a list of ``?`` becomes one.  A quote ends at the next equal quote
+    or with the statement; backslashes are ordinary characters.
+    """
+    shape = F.regexp_replace(query, r"""'[^']*+'?|"[^"]*+"?""", "?")
+    shape = F.regexp_replace(shape, rf"(?<![{_W}])[0-9][{_W}]*+", "?")
+    shape = F.regexp_replace(shape, r"[ \t\r\n]++", " ")
+    return F.regexp_replace(shape, r"\?[?,.() ]*\?", "?")
+
+
+def refused_login_address(message: Column) -> Column:
+    """Client address of an error-log line about a refused login (``'user'@'address'``); else null."""
+    rest = F.substring_index(message, "'@'", -1)
+    named = message.contains("Access denied for user") & message.contains("'@'") & rest.contains("'")
+    return F.when(named, F.substring_index(rest, "'", 1))
+
+
 def sleep_check(query: Column, literal: bool = False) -> Column:
     """1 if the query calls a delay function; ``literal=True`` tests ``SLEEP`` only."""
     return contains_any(query, SLEEP_WORDS[:1] if literal else SLEEP_WORDS)

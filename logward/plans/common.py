@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from logward.operators.scoring import LinearDetector
 from logward.session import input_tag, work_path
-from logward.sources.tables import read_table
+from logward.sources.tables import read_table, stored_table
 
 
 def load_detector(spark: SparkSession, tables_dir: str, family: str) -> LinearDetector:
@@ -23,7 +22,5 @@ def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` if none was written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    table = stored_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table

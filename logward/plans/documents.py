@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logward.functions.times import utc_date
 from logward.operators.documents import (GENERAL_LOG_PATTERN, IIS_PATTERN, APPLICATION_CHANNEL,
@@ -13,7 +12,7 @@ from logward.operators.documents import (GENERAL_LOG_PATTERN, IIS_PATTERN, APPLI
                                          wildcard_filter as keep_matching)
 from logward.operators.lookups import collect_bounded
 from logward.plans.common import output_path
-from logward.sources.tables import family_hits
+from logward.sources.tables import family_hits, stored_table
 
 # Field that tells the log kind apart in each family.
 LOG_KEY = {"filebeat": "source", "winlogbeat": "log_name"}
@@ -51,12 +50,9 @@ def land_documents(spark: SparkSession, batches: list[DataFrame], store: str) ->
     files instead of one.
     """
     new = append_by_name(*batches).dropDuplicates(["index_name", "record_id"])
-    try:
-        stored = spark.read.parquet(store).select("family", "event_date", "index_name",
-                                                  "record_id")
-    except AnalysisException:
-        stored = None
+    stored = stored_table(spark, store)
     if stored is not None:
+        stored = stored.select("family", "event_date", "index_name", "record_id")
         touched = collect_bounded(new.select("family", "event_date").distinct())
         if not touched:
             return

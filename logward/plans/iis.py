@@ -34,15 +34,19 @@ FEATURE_COLUMNS = ["record_id", "event_ts", "port_flags", *webf.STATUS_FEATURES,
                    "time_between_requests", "cs_bytes", "sc_bytes", "unknown_agent"]
 
 
+def request_columns() -> list[Column]:
+    """Ids, times, byte counts and W3C fields of a hit as columns."""
+    ed = source_field("event_data")
+    return [F.col("_id").alias("record_id"), event_time().alias("event_ts"),
+            server_time(event_field(ed, "date"), event_field(ed, "time")).alias("servertime"),
+            event_field(ed, "cs-bytes").try_cast("long").alias("cs_bytes"),
+            event_field(ed, "sc-bytes").try_cast("long").alias("sc_bytes"),
+            *[event_field(ed, key).alias(name) for name, key in IIS_FIELDS.items()]]
+
+
 def iis_fields(hits: DataFrame) -> DataFrame:
     """IIS hits flattened to one row each, before copies are removed and gaps added."""
-    ed = source_field("event_data")
-    return spread(iis_documents(hits).select(
-        F.col("_id").alias("record_id"), event_time().alias("event_ts"),
-        server_time(event_field(ed, "date"), event_field(ed, "time")).alias("servertime"),
-        event_field(ed, "cs-bytes").try_cast("long").alias("cs_bytes"),
-        event_field(ed, "sc-bytes").try_cast("long").alias("sc_bytes"),
-        *[event_field(ed, key).alias(name) for name, key in IIS_FIELDS.items()]))
+    return spread(iis_documents(hits).select(*request_columns()))
 
 
 def iis_log_table(hits: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -131,24 +135,44 @@ def load_featurizer(spark: SparkSession, tables_dir: str, logs: DataFrame | None
                          literal=literal)
 
 
-def label_web(features: DataFrame, detector: LinearDetector, vocabulary: list[str]) -> DataFrame:
-    """Score web feature rows: ``record_id, event_ts, label_id, label``."""
+def label_web(features: DataFrame, detector, vocabulary: list[str],
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score web feature rows: ``record_id, event_ts, label_id, label``.
+
+    A trained detector gives no ``label_id``.
+    """
+    if not isinstance(detector, LinearDetector):
+        return detector.predict(features)
     label_id, label = detector.predict(WebFeaturizer.detector_inputs(features, vocabulary))
-    return features.select("record_id", "event_ts", label_id.alias("label_id"),
+    return features.select("record_id", "event_ts", *keep, label_id.alias("label_id"),
                            label.alias("label"))
 
 
-def label_iis_logs(logs: DataFrame, featurizer: WebFeaturizer, detector: LinearDetector,
+def label_requests(requests: DataFrame, featurizer: WebFeaturizer, detector: LinearDetector,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label requests without working out their gaps, which a linear detector doesn't read.
+
+    No request is shuffled by client, so a busy one costs no more than others.
+    """
+    rows = requests.withColumn("time_between_requests", F.lit(None).cast("double"))
+    feats = featurizer.transform(rows, with_ports=False, keep=keep)
+    return label_web(feats, detector, featurizer.vocabulary, keep)
+
+
+def label_iis_logs(logs: DataFrame, featurizer: WebFeaturizer, detector,
                    features_fn=None) -> DataFrame:
-    """IIS log rows -> labels.  The linear detector reads no port flags.
+    """IIS log rows -> labels, by a linear or a trained detector.
+
+    The linear detector reads no port flags.
 
     ``features_fn`` receives the feature table with the raw request fields
     carried along and returns it with features added or replaced.
     """
+    ports = not isinstance(detector, LinearDetector)
     if features_fn is None:
-        feats = featurizer.transform(logs, with_ports=False)
+        feats = featurizer.transform(logs, with_ports=ports)
     else:
-        feats = featurizer.transform(logs, with_ports=False, keep=RAW_REQUEST_FIELDS)
+        feats = featurizer.transform(logs, with_ports=ports, keep=RAW_REQUEST_FIELDS)
         feats = feats.transform(features_fn)
     return label_web(feats, detector, featurizer.vocabulary)
 
@@ -421,7 +445,7 @@ SELECT record_id, event_data['CustomFields'] AS custom_fields,
                                '^\s+|\s+$', '', 'g'), '') AS referer
 FROM logs WHERE map_contains(event_data, 'CustomFields')"""
 
-_IIS_SCORES_SQL = _WEB_SQL + """,
+IIS_SCORES_SQL = _WEB_SQL + """,
 long AS (
   SELECT record_id, event_ts, feature, value FROM (
     SELECT record_id, event_ts, 1 AS bias, status_200, status_206, status_302, status_304,
@@ -445,9 +469,9 @@ best AS (
   QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY score DESC, label_id) = 1)
 """
 
-IIS_PREDICTIONS_SQL = _IIS_SCORES_SQL + "SELECT record_id, event_ts, label_id, label FROM best"
+IIS_PREDICTIONS_SQL = IIS_SCORES_SQL + "SELECT record_id, event_ts, label_id, label FROM best"
 
-IIS_ATTACK_ALERTS_SQL = _IIS_SCORES_SQL + """
+IIS_ATTACK_ALERTS_SQL = IIS_SCORES_SQL + """
 , windows AS (
   SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
          array_to_string(list_sort(list_distinct(list(label) FILTER (WHERE label <> 'clean'))), ' ') AS attacks

@@ -69,14 +69,19 @@ def sql_feature_table(logs: DataFrame, literal: bool = False,
                        *[feats[n].cast("int").alias(n) for n in sqlf.SQL_FEATURES])
 
 
-def label_sql(features: DataFrame, detector: LinearDetector) -> DataFrame:
-    """Score SQL feature rows: ``record_id, event_ts, label_id, label``."""
+def label_sql(features: DataFrame, detector) -> DataFrame:
+    """Score SQL feature rows: ``record_id, event_ts, label_id, label``.
+
+    A trained detector gives no ``label_id``.
+    """
+    if not isinstance(detector, LinearDetector):
+        return detector.predict(features)
     label_id, label = detector.predict({n: F.col(n) for n in sqlf.SQL_FEATURES})
     return features.select("record_id", "event_ts", label_id.alias("label_id"),
                            label.alias("label"))
 
 
-def label_mysql_hits(hits: DataFrame, detector: LinearDetector,
+def label_mysql_hits(hits: DataFrame, detector,
                      features_fn=None) -> DataFrame:
     """Hits -> labelled DB documents (copies not removed; sets ignore them).
 
@@ -324,7 +329,7 @@ SQL_FEATURES_LITERAL_SQL = GENERAL_LOG_LINES_SQL + "SELECT record_id, event_ts,"
     _FEATURE_LIST_SQL.format(cmd="command_literal", sleep="sleep_check_literal",
                              comment="comment_check_literal") + " FROM feats"
 
-_DB_SCORES_SQL = GENERAL_LOG_LINES_SQL + ", vec AS (SELECT record_id, event_ts," + \
+DB_SCORES_SQL = GENERAL_LOG_LINES_SQL + ", vec AS (SELECT record_id, event_ts," + \
     _FEATURE_LIST_SQL.format(cmd="command", sleep="sleep_check", comment="comment_check") + """
   FROM feats),
 long AS (
@@ -345,9 +350,9 @@ best AS (
   QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY score DESC, label_id) = 1)
 """
 
-MYSQL_PREDICTIONS_SQL = _DB_SCORES_SQL + "SELECT record_id, event_ts, label_id, label FROM best"
+MYSQL_PREDICTIONS_SQL = DB_SCORES_SQL + "SELECT record_id, event_ts, label_id, label FROM best"
 
-MYSQL_ATTACK_ALERTS_SQL = _DB_SCORES_SQL + """
+MYSQL_ATTACK_ALERTS_SQL = DB_SCORES_SQL + """
 , windows AS (
   SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
          array_to_string(list_sort(list_distinct(list(label) FILTER (WHERE label <> 'clean'))), ' ') AS attacks

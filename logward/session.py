@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +59,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "logward", *parts])
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared work area, removed again at the end of the block."""
+    folder = work_path(spark, "scratch", uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def input_tag(*paths: str) -> str:
     """Short stable tag naming a set of inputs, for per-input work folders."""
     digest = hashlib.sha1("|".join(paths).encode("utf-8")).hexdigest()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logward.sources.schemas import HIT_SCHEMAS, TABLE_SCHEMAS
@@ -23,6 +24,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stored_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table that a job stored at ``path``, or None if none was ever written.
+
+    Only a missing path counts as no table; every other failure is raised.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_hits(spark: SparkSession, path: str, family: str, fmt: str = "parquet",
               stream: bool = False, options: dict[str, str] | None = None) -> DataFrame:
     """Read search hits of one family (``filebeat`` or ``winlogbeat``).

@@ -21,7 +21,7 @@ from logward.operators.alerts import merge_alerts, window_attacks
 from logward.operators.scoring import LinearDetector
 from logward.plans.iis import WebFeaturizer, iis_fields, label_iis_logs
 from logward.plans.mysql import label_mysql_hits
-from logward.sources.tables import read_hits
+from logward.sources.tables import read_hits, stored_table
 from logward.streaming.gaps import stream_request_gaps
 
 BATCH_ALERT_SCHEMA = "window_start timestamp, attacks string, log_type string, batch_id long"
@@ -57,9 +57,8 @@ def write_batch_alerts(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def merged_alerts(spark: SparkSession, path: str, log_types: list[str]) -> DataFrame:
     """Per-batch alert rows merged into one row per window and family."""
-    try:
-        rows = spark.read.parquet(path)
-    except Exception:
+    rows = stored_table(spark, path, BATCH_ALERT_SCHEMA)
+    if rows is None:
         rows = spark.createDataFrame([], BATCH_ALERT_SCHEMA)
     return merge_alerts(rows.filter(F.col("log_type").isin(*log_types)))
 
