@@ -44,9 +44,9 @@ def request_columns() -> list[Column]:
             *[event_field(ed, key).alias(name) for name, key in IIS_FIELDS.items()]]
 
 
-def iis_fields(hits: DataFrame) -> DataFrame:
+def iis_fields(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """IIS hits flattened to one row each, before copies are removed and gaps added."""
-    return spread(iis_documents(hits).select(*request_columns()))
+    return spread(iis_documents(hits).select(*request_columns(), *keep))
 
 
 def iis_log_table(hits: DataFrame, bucket_seconds: int = 60) -> DataFrame:

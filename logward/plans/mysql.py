@@ -18,32 +18,33 @@ LOG_COLUMNS = ["record_id", "event_ts", "source", "message", "servertime", "entr
                "query", "command", "where_clause"]
 
 
-def split_lines(hits: DataFrame) -> DataFrame:
+def split_lines(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """General-log documents with the raw line split into its three fields."""
     docs = spread(mysql_documents(hits).select(
         F.col("_id").alias("record_id"), event_time().alias("event_ts"),
-        source_field("source").alias("source"), source_field("message").alias("message")))
+        source_field("source").alias("source"), source_field("message").alias("message"), *keep))
     parts = sqlf.split_general_log(F.col("message"))
     return docs.select("record_id", "event_ts", "source", "message",
                        parts["servertime_text"].alias("servertime_text"),
                        parts["entry_type_raw"].alias("entry_type_raw"),
-                       parts["query"].alias("query"))
+                       parts["query"].alias("query"), *keep)
 
 
-def mysql_log_table(hits: DataFrame, literal: bool = False) -> DataFrame:
+def mysql_log_table(hits: DataFrame, literal: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per general-log hit: server time, entry type, statement, command, WHERE.
 
     Repeated hits are not removed here; row-level outputs call
     :func:`one_per_record` once they are narrow.
     """
-    lines = split_lines(hits)
+    lines = split_lines(hits, keep)
     return lines.select(
         "record_id", "event_ts", "source", "message",
         parse_log_time(F.col("servertime_text")).alias("servertime"),
         sqlf.entry_type(F.col("entry_type_raw"), literal).alias("entry_type"),
         "query",
         sqlf.sql_command(F.col("query"), literal).alias("command"),
-        sqlf.where_clause(F.col("query")).alias("where_clause"))
+        sqlf.where_clause(F.col("query")).alias("where_clause"), *keep)
 
 
 def sql_feature_table(logs: DataFrame, literal: bool = False,
@@ -69,7 +70,7 @@ def sql_feature_table(logs: DataFrame, literal: bool = False,
                        *[feats[n].cast("int").alias(n) for n in sqlf.SQL_FEATURES])
 
 
-def label_sql(features: DataFrame, detector) -> DataFrame:
+def label_sql(features: DataFrame, detector, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score SQL feature rows: ``record_id, event_ts, label_id, label``.
 
     A trained detector gives no ``label_id``.
@@ -77,25 +78,25 @@ def label_sql(features: DataFrame, detector) -> DataFrame:
     if not isinstance(detector, LinearDetector):
         return detector.predict(features)
     label_id, label = detector.predict({n: F.col(n) for n in sqlf.SQL_FEATURES})
-    return features.select("record_id", "event_ts", label_id.alias("label_id"),
+    return features.select("record_id", "event_ts", *keep, label_id.alias("label_id"),
                            label.alias("label"))
 
 
-def label_mysql_hits(hits: DataFrame, detector,
-                     features_fn=None) -> DataFrame:
+def label_mysql_hits(hits: DataFrame, detector, features_fn=None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Hits -> labelled DB documents (copies not removed; sets ignore them).
 
     ``features_fn`` lets a caller add or replace feature columns before
     scoring; it receives the feature table (with ``query`` and ``command``
-    carried along) and returns it.
+    carried along) and returns it.  ``keep`` names hit columns carried along.
     """
     if features_fn is None:
-        feats = sql_feature_table(mysql_log_table(hits))
+        feats = sql_feature_table(mysql_log_table(hits, keep=keep), keep=keep)
     else:
-        feats = sql_feature_table(mysql_log_table(hits), keep=("query", "command"))
+        feats = sql_feature_table(mysql_log_table(hits, keep=keep), keep=("query", "command", *keep))
     if features_fn is not None:
         feats = feats.transform(features_fn)
-    return label_sql(feats, detector)
+    return label_sql(feats, detector, keep)
 
 
 # ---------------------------------------------------------------- jobs

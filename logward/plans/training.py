@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from logward.functions.mysql import SQL_FEATURES
 from logward.functions.web import STATUS_FEATURES
-from logward.operators.documents import one_per_record
+from logward.operators.alerts import window_alerts, write_alerts
+from logward.operators.documents import one_per_record, time_range
 from logward.operators.lookups import collect_bounded
-from logward.plans.common import output_path
+from logward.operators.scoring import CLEAN
+from logward.plans.common import output_path, read_or_empty
 from logward.plans.iis import WebFeaturizer, iis_log_table, load_featurizer
 from logward.plans.mysql import mysql_log_table, sql_feature_table
-from logward.session import work_path
+from logward.session import scratch_folder, work_path
 from logward.sources.tables import family_hits, read_table
 
 PREDICTED = "predicted_label"
@@ -185,3 +187,58 @@ def train_iis_detector(spark: SparkSession, tables_dir: str, path: str | None =
     trained.save(spark, path)
     reloaded = TrainedDetector.load(spark, path)
     return reloaded.predict(reloaded.featurizer.transform(logs)).select("record_id", "label")
+
+
+def _labelled_before(rows: DataFrame, truth: DataFrame, start: str, folder: str) -> DataFrame:
+    """The rows before ``start`` that have a verdict, each once, stored for several passes."""
+    known = rows.filter(F.col("event_ts") < F.lit(start).cast("timestamp")) \
+                .join(truth.select("record_id"), "record_id", "left_semi")
+    one_per_record(known).write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def train_until(spark: SparkSession, tables_dir: str, start: str, path: str) -> dict[str, TrainedDetector]:
+    """Detectors trained on what analysts had judged by ``start``, saved below ``path`` and reloaded.
+
+    Only labelled rows are stored while training.  A family without any has no detector.
+    """
+    labels = read_table(spark, tables_dir, "training_labels").filter(F.col("labeled_at") < F.lit(start).cast("timestamp"))
+    classes = read_table(spark, tables_dir, "model_labels")
+    rows = {"DB": sql_feature_table(mysql_log_table(family_hits(spark, tables_dir, "filebeat"))),
+            "IIS": iis_log_table(family_hits(spark, tables_dir, "winlogbeat"))}
+    detectors = {}
+    with scratch_folder(spark) as scratch:
+        for family, table in rows.items():
+            known = _labelled_before(table, resolved_labels(labels, family), start, f"{scratch}/{family}")
+            if known.isEmpty():
+                continue
+            featurizer = load_featurizer(spark, tables_dir, known) if family == "IIS" else None
+            trained = train_on(spark, family, featurizer.transform(known) if featurizer else known, labels, classes, featurizer)
+            trained.save(spark, f"{path}/{family}")
+            detectors[family] = TrainedDetector.load(spark, f"{path}/{family}")
+    return detectors
+
+
+def trained_model_alerts(spark: SparkSession, tables_dir: str, start: str = "2024-05-13T00:00:00Z",
+                         end: str = "2024-05-20T00:00:00Z", path: str | None = None) -> DataFrame:
+    """Train both detectors on the time before ``start`` and alert on the slice from there to ``end``.
+
+    Returns the attacks of the slice.  The models, and an alerts table in which a rerun
+    replaces the slice, are kept below ``path``.  Request gaps reach back before the slice.
+    """
+    path = path or output_path(spark, tables_dir, "trained_alerts")
+    detectors = train_until(spark, tables_dir, start, f"{path}/models")
+    found = f"{path}/attacks/{uuid.uuid4().hex}"
+    schema = "log_type string, record_id string, event_ts timestamp, label string"
+    for family, detector in detectors.items():
+        if family == "DB":
+            rows = time_range(sql_feature_table(mysql_log_table(family_hits(spark, tables_dir, "filebeat"))), start, end)
+        else:
+            rows = detector.featurizer.transform(time_range(iis_log_table(family_hits(spark, tables_dir, "winlogbeat")), start, end))
+        attacks = one_per_record(detector.predict(rows)).filter(F.col("label") != CLEAN)
+        attacks.select(F.lit(family).alias("log_type"), "record_id", "event_ts", "label").write.mode("append").parquet(found)
+    attacks = read_or_empty(spark, found, schema)
+    alerts = [window_alerts(attacks.filter(F.col("log_type") == family), family) for family in ("DB", "IIS")]
+    write_alerts(alerts[0].unionByName(alerts[1]), f"{path}/alerts", judged=("DB", "IIS"), start=start, end=end)
+    return attacks.select("log_type", "record_id", F.date_trunc("hour", "event_ts").alias("window_start"),
+                          F.col("label").alias("attack"))
