@@ -19,9 +19,9 @@ from logward.llm.line_alignment import delete_repeated_lines
 from logward.llm.search import search
 from logward.llm.token_cache import tokenizer_file
 from logward.llm.token_files import read_digests, write_token_files
-from logward.llm.toxicity import score_toxicity, train_toxicity
+from logward.llm.toxicity import sample_labels, score_toxicity, train_toxicity
 from logward.llm.url_rules import judge_urls
-from logward.session import work_path
+from logward.session import scratch_folder, work_path
 
 #: Hosts and folders of the crawl policy.
 URL_RULES = """
@@ -83,8 +83,12 @@ def context_length_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity from three quarters of the labelled ones."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", "toxic")
-    scored = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    labels = sample_labels(_table(spark, tables_dir, "labels").where(_fold(4) != 2))
+    with scratch_folder(spark) as folder:
+        # The sample of labels is small whatever the input, and texts are joined once.
+        docs.join(F.broadcast(labels), "doc_id").write.parquet(folder)
+        model = train_toxicity(spark.read.parquet(folder))
+    scored = score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), "neighbours")
 

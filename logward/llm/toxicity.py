@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Features are words and word beginnings that toxic examples hold more often than
-chance.  Examples and documents are TF-IDF vectors over them.  A block-max
-inverted index finds the ``NEIGHBOURS`` examples of highest cosine exactly, and
-their labels vote, each with the square of its similarity.
+Examples and documents are TF-IDF vectors over all words of the examples.  Words and
+word beginnings that toxic examples hold more often than chance weigh more than others
+(``PLAIN``).  A block-max inverted index finds the ``NEIGHBOURS`` examples of highest
+cosine exactly, and their labels vote, close ones far more than others (``CLOSENESS``).
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from logward.llm.text import SpanHasher, chunks, lower, word_spans
 
 #: Bytes of the word beginnings; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6, 8)
-FEATURES = 4096
-#: Chi-squared that a feature must reach.
+#: So many features at most are telling, and chi-squared must reach this value for them.
+TELLING = 4096
 LEAST_EVIDENCE = 30.0
+#: Weight of a word that isn't telling, where a telling one weighs 1.
+PLAIN = 0.06
 NEIGHBOURS = 15
-BLOCK = 32
-FIRST_BLOCKS = 4
+BLOCK = 256
+FIRST_BLOCKS = 2
+#: An example votes with this power of its cosine, so that close ones decide.
+CLOSENESS = 4
 #: Weight of the overall toxic share in a vote.
-PRIOR = 0.25
+PRIOR = 0.5
 
 
 def _folded(data: np.ndarray) -> np.ndarray:
@@ -68,13 +72,18 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["feature", "bad", "good"])
 
 
-def _counted(data: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _filter(known: np.ndarray) -> np.ndarray:
+    """Marks the last 22 bits of the known features, to sort out most others at once."""
+    marks = np.zeros(1 << 22, bool)
+    marks[(known & np.uint64(len(marks) - 1)).astype(np.int64)] = True
+    return marks
+
+
+def _counted(data: np.ndarray, known: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text, feature place, times)`` of the known features in a joined buffer."""
-    maybe = np.zeros(1 << 16, bool)
-    maybe[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
     keys = []
     for texts, hashes in features(data):
-        some = np.flatnonzero(maybe[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+        some = np.flatnonzero(marks[(hashes & np.uint64(len(marks) - 1)).astype(np.int64)])
         place = np.minimum(np.searchsorted(known, hashes[some]), len(known) - 1)
         hit = known[place] == hashes[some]
         keys.append(texts[some[hit]] * len(known) + place[hit])
@@ -82,15 +91,24 @@ def _counted(data: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found // len(known), found % len(known), times
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _vectors(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Features of each example with their counts: all words, and the telling beginnings."""
     for batch in batches:
         for start, stop, data in chunks(batch.column("text")):
-            texts, places, times = _counted(data, known)
-            bounds = np.searchsorted(texts, np.arange(stop - start + 1))
+            found = []
+            for kind, (texts, hashes) in enumerate(features(data)):
+                keep = np.isin(hashes, telling) if kind else slice(None)
+                found.append(np.stack([texts[keep].astype(np.uint64), hashes[keep]]))
+            texts, hashes = np.concatenate(found, axis=1)
+            order = np.lexsort((hashes, texts))
+            texts, hashes = texts[order], hashes[order]
+            first = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1]))[:len(texts)])
+            bounds = np.searchsorted(texts[first], np.arange(stop - start + 1).astype(np.uint64))
+            times = np.diff(np.append(first, len(texts)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("toxic").slice(start, stop - start),
                 *(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x, pa.int64()))
-                  for x in (places, times))], ["toxic", "places", "times"])
+                  for x in (hashes[first].view(np.int64), times))], ["toxic", "features", "times"])
 
 
 @dataclass
@@ -145,24 +163,25 @@ class Examples:
         if not len(places):
             return self.share, [], []
         best, cosine = self.nearest(places, self.weights(places, times))
-        power = cosine ** 2
+        power = cosine ** CLOSENESS
         score = (power @ self.toxic[best] + PRIOR * self.share) / (power.sum() + PRIOR)
         return float(score), best.tolist(), cosine.tolist()
 
 
-def train_toxicity(labelled: DataFrame, examples: int = 20_000) -> Examples:
-    """Build the index from ``labelled`` rows with ``text`` and ``toxic`` (0 or 1).
+def sample_labels(labels: DataFrame, examples: int = 20_000) -> DataFrame:
+    """About ``examples`` rows of ``labels`` (``doc_id``, ``toxic``), chosen by a hash of the id.
 
-    About ``examples`` rows are used, chosen by a hash of the text; this bounds the
-    size of the model.  Rows with a null are ignored.  Without any toxic example
-    every text later gets the share of toxic examples as its score.
+    Choosing before any text is read keeps the join with the texts small.
     """
-    labelled = labelled.select(F.col("toxic").cast("boolean").alias("toxic"), "text").dropna()
-    total = labelled.count()
-    if total > examples:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < examples * (1 << 20) // total)
-    size = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    bad, good = size.get(True, 0), size.get(False, 0)
+    labels = labels.select("doc_id", "toxic").dropna()
+    total = labels.count()
+    if total <= examples:
+        return labels
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < examples * (1 << 20) // total)
+
+
+def _telling(labelled: DataFrame, bad: int, good: int) -> np.ndarray:
+    """The features that tell toxic examples from others, sorted."""
     a, b = F.col("bad"), F.col("good")
     n = bad + good
     evidence = n * F.pow(a * (good - b) - b * (bad - a), F.lit(2)) / (
@@ -170,40 +189,61 @@ def train_toxicity(labelled: DataFrame, examples: int = 20_000) -> Examples:
     chosen = labelled.mapInArrow(_tally, "feature long, bad long, good long") \
         .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")) \
         .where((a * good > b * bad) & (a > 1)).withColumn("evidence", evidence) \
-        .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(FEATURES).collect()
-    chosen.sort(key=lambda row: row.feature % (1 << 64))
-    known = np.array([row.feature for row in chosen], np.int64).view(np.uint64)
-    idf = np.log((n + 1) / np.array([row.bad + row.good for row in chosen])) if chosen else np.zeros(0)
-    rows = labelled.mapInArrow(lambda batches: _vectors(batches, known),
-                               "toxic boolean, places array<long>, times array<long>") \
-        .where(F.size("places") > 0).collect() if chosen else []
-    # Similar examples share blocks, so that a block's ceiling is close to its best score.
-    rows.sort(key=lambda row: (row.places, row.times, row.toxic))
-    model = Examples(known, idf, np.array([row.toxic for row in rows], float), bad / n if n else 0.0,
-                     np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.zeros(0))
-    if not rows:
-        model.known = known[:0]
-        return model
-    place = np.concatenate([row.places for row in rows])
-    example = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
-    weight = np.concatenate([model.weights(np.array(row.places), np.array(row.times)) for row in rows])
+        .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(TELLING).collect()
+    return np.sort(np.array([row.feature for row in chosen], np.int64).view(np.uint64))
+
+
+def train_toxicity(labelled: DataFrame, indexed: int = 4_000) -> Examples:
+    """Build the index from ``labelled`` rows with ``text`` and ``toxic`` (0 or 1).
+
+    All rows decide which features are telling; about ``indexed`` of them, chosen by a
+    hash of label and text, become the examples that texts are compared with.  This
+    bounds the size of the model.  Equal rows are one example.  Rows with a null are
+    ignored.  Without any row, every text later scores 0.
+    """
+    labelled = labelled.select(F.col("toxic").cast("boolean").alias("toxic"), "text").dropna()
+    size = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    bad, total = size.get(True, 0), sum(size.values())
+    telling = _telling(labelled, bad, total - bad)
+    examples = labelled
+    if total > indexed:
+        examples = labelled.where(F.pmod(F.xxhash64("toxic", "text"), F.lit(1 << 20)) < indexed * (1 << 20) // total)
+    rows = examples.dropDuplicates().mapInArrow(lambda batches: _vectors(batches, telling),
+                                                "toxic boolean, features array<long>, times array<long>").toArrow().combine_chunks()
+    return _index(rows, telling, bad / total if total else 0.0)
+
+
+def _index(rows: pa.Table, telling: np.ndarray, share: float) -> Examples:
+    lists = [rows.column(name).combine_chunks() for name in ("features", "times")]
+    hashes, times = (np.asarray(column.flatten()) for column in lists)
+    toxic = np.array(rows.column("toxic").to_pylist(), float)
+    known, place, count = np.unique(hashes.view(np.uint64), return_inverse=True, return_counts=True)
+    lengths = np.asarray(lists[0].value_lengths()).astype(np.int64)
+    # Toxic examples share blocks, so that a block's ceiling is close to its best score.
+    rank = np.empty(len(toxic), np.int64)
+    rank[np.argsort(-toxic, kind="stable")] = np.arange(len(toxic))
+    example = np.repeat(rank, lengths)
+    idf = np.log((len(toxic) + 1) / count) * np.where(np.isin(known, telling), 1.0, PLAIN)
+    weight = (1 + np.log(times)) * idf[place]
+    norm = np.sqrt(np.bincount(example, weight ** 2, len(toxic)))
+    weight = weight / np.maximum(norm[example], 1e-300)
+
     order = np.lexsort((example, place))
-    blocks = len(rows) // BLOCK + 1
+    blocks = len(toxic) // BLOCK + 1
     cell = place[order] * blocks + example[order] // BLOCK
-    model.example, model.weight = example[order], weight[order]
     starts = np.searchsorted(cell, np.arange(len(known) * blocks + 1))
-    model.bounds = starts[np.arange(len(known))[:, None] * blocks + np.arange(blocks + 1)]
-    model.highest = np.zeros(len(known) * blocks)
-    np.maximum.at(model.highest, cell, model.weight)
-    model.highest = model.highest.reshape(len(known), blocks)
-    return model
+    highest = np.zeros(len(known) * blocks)
+    np.maximum.at(highest, cell, weight[order])
+    return Examples(known, idf, -np.sort(-toxic), share, example[order].astype(np.int32), weight[order],
+                    starts[np.arange(len(known))[:, None] * blocks + np.arange(blocks + 1)].astype(np.int32),
+                    highest.reshape(len(known), blocks))
 
 
 def score_toxicity(docs: DataFrame, model: Examples) -> DataFrame:
     """Add ``score`` (0 to 1) and ``neighbours`` to every row of ``docs``.
 
     ``neighbours`` holds the cosine and label of each nearest example, as evidence.  A
-    text without any known feature, null and empty ones too, has none, and its
+    text without any known word, null and empty ones too, has none, and its
     score is the toxic share of the examples.  Columns of ``docs`` that have one
     of these names are replaced.
     """
@@ -213,13 +253,14 @@ def score_toxicity(docs: DataFrame, model: Examples) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        marks = _filter(model.known)
         for batch in batches:
             scores = np.full(batch.num_rows, model.share)
             near: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for start, stop, data in chunks(batch.column("text")):
                 if not len(model.known):
                     break
-                texts, places, times = _counted(data, model.known)
+                texts, places, times = _counted(data, model.known, marks)
                 some, first = np.unique(texts, return_index=True)
                 for text, a, b in zip((some + start).tolist(), first, np.append(first[1:], len(texts))):
                     scores[text], best, cosines = model.vote(places[a:b], times[a:b])

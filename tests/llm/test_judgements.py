@@ -6,11 +6,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from logward.llm.language_mixture import identify_languages, train_languages
 from logward.llm.search import search
-from logward.llm.toxicity import score_toxicity, train_toxicity
+from logward.llm import toxicity
+from logward.llm.text import END
+from logward.llm.toxicity import sample_labels, score_toxicity, train_toxicity
 from logward.llm.url_rules import judge_urls
 from tests.llm.texts import ODD, documents, sentence, split
 
@@ -59,6 +62,47 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(documents(spark, ODD), model).count() == len(ODD)
 
 
+def test_nearest_examples_equal_a_brute_force_search(spark):
+    rng = random.Random(9)
+
+    def text(toxic: bool) -> str:
+        return f"{sentence(rng, 12, 80)} {'vile' + str(rng.randrange(5)) if toxic else ''} {sentence(rng, rng.randrange(9), 900)}"
+
+    labelled = [(text(k % 5 == 0), int(k % 5 == 0)) for k in range(900)]
+    model = train_toxicity(spark.createDataFrame([*labelled, *labelled[:50], (None, 1), ("x", None)], "text string, toxic int"))
+    weights = dict(zip(model.known.tolist(), model.idf.tolist()))
+    assert len({round(w, 6) for w in weights.values()}) > 10 and len(model.toxic) > 2 * toxicity.BLOCK
+
+    def vector(text: str) -> dict[int, float]:
+        data = np.frombuffer(text.encode() + bytes([END]), np.uint8)
+        counts = Counter(h for _, hashes in toxicity.features(data) for h in hashes.tolist() if h in weights)
+        raw = {h: (1 + math.log(n)) * weights[h] for h, n in counts.items()}
+        norm = math.sqrt(sum(w * w for w in raw.values())) or 1
+        return {h: w / norm for h, w in raw.items()}
+
+    known = {row: vector(row[0]) for row in set(labelled)}
+    # Every word of the examples counts, not only the telling ones.
+    assert all({w for w in vector(t)} for t, _ in known)
+    queries = [(k, text(k % 2 == 0)) for k in range(40)] + [(40, labelled[0][0]), (41, "unheard of")]
+    got = {r.doc_id: r.neighbours for r in score_toxicity(documents(spark, queries), model).collect()}
+    for k, query in queries:
+        own = vector(query)
+        cosines = sorted((sum(w * other.get(h, 0) for h, w in own.items()) for other in known.values()), reverse=True)
+        want = [c for c in cosines[:toxicity.NEIGHBOURS] if c > 0]
+        assert [n.cosine for n in got[k]] == pytest.approx(want, abs=1e-9)
+    assert got[40][0].cosine == pytest.approx(1) and got[40][0].toxic and got[41] == []
+
+
+def test_label_samples_are_bounded(spark):
+    labels = spark.range(60_000).selectExpr("id AS doc_id", "id % 2 AS toxic", "1 AS text").unionByName(
+        spark.createDataFrame([(None, 1, 1), (1, None, 1)], "doc_id long, toxic long, text int"))
+    assert sample_labels(labels, 100_000).count() == 60_000
+    assert 4_500 < sample_labels(labels, 5_000).count() < 5_500
+    empty = train_toxicity(labels.limit(0).selectExpr("CAST(text AS string) AS text", "toxic"))
+    scored = score_toxicity(documents(spark, ODD), empty).collect()
+    assert len(scored) == len(ODD) and {r.score for r in scored} == {0.0}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(6)
 
