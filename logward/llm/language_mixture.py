@@ -78,12 +78,17 @@ def train_languages(labelled: DataFrame, per_language: int = 4000) -> tuple[list
     ``labelled`` has ``text`` and ``lang``; rows with a null in either are
     ignored.  About ``per_language`` rows of each language are used, chosen by a
     hash of the text; the model's size depends on the number of languages alone.
+    Repeated rows count as often as they stand there.  Without any row, no language is
+    known and every text is ``und``.
     """
     labelled = labelled.select("text", "lang").dropna()
-    sizes = labelled.groupBy("lang").count()
-    share = F.least(F.lit(1.0), per_language / F.col("count"))
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    rows = labelled.join(sizes, "lang").where(pick).select("text", "lang") \
+    # One count per language comes to the driver, so that no text is shuffled before it is chosen.
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    below = {lang: min(1 << 20, per_language * (1 << 20) // count + 1) for lang, count in sizes.items()}
+    if not below:
+        return [], np.zeros((BUCKETS, 0), np.float32)
+    limit = F.create_map(*[F.lit(x) for pair in below.items() for x in pair])
+    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit[F.col("lang")]) \
         .mapInArrow(_count, "lang string, bucket long, seen long") \
         .groupBy("lang", "bucket").agg(F.sum("seen").alias("seen")).collect()
     names = sorted({row.lang for row in rows})

@@ -76,8 +76,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def context_length_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens kept whole or cut by every context limit."""
-    docs = _table(spark, tables_dir, "documents")
-    return context_totals(length_histogram(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2))
+    # Stored, since the totals read the histogram more than once.
+    path = _fresh(spark, "histogram")
+    length_histogram(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2).write.parquet(path)
+    return context_totals(spark.read.parquet(path))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

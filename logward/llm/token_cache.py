@@ -2,7 +2,7 @@
 
 Byte-pair encoding never merges across the borders that a tokenizer's
 pre-tokenizer draws.  Texts are cut at such borders (beside white space, and
-between a letter and following punctuation), and a piece seen before takes its
+between a letter and following punctuation) and around special tokens, and a piece seen before takes its
 ids from a table.  The ids are those of encoding each whole text.
 """
 
@@ -43,11 +43,17 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def piece_starts(data: np.ndarray) -> np.ndarray:
-    """Where pieces start in a joined buffer; every ``END`` is a piece."""
+def piece_starts(data: np.ndarray, added: re.Pattern[bytes] | None = None) -> np.ndarray:
+    """Where pieces start in a joined buffer; every ``END`` and every ``added`` token is a piece.
+
+    A tokenizer encodes the text on either side of an added token as if it were alone.
+    """
     space = _SPACE[data]
     end = data == END
     solid = ~space & ~end
+    spans = [match.span() for match in added.finditer(data.tobytes())] if added else []
+    for start, stop in spans:
+        solid[start:stop] = space[start:stop] = False
     if _WIDE_SPACE.search(data.tobytes()):
         solid &= data < 0x80  # other bytes may be white space
     cut = np.zeros(len(data), bool)
@@ -56,6 +62,9 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     cut[:-1] |= space[:-1] & solid[1:]
     cut[1:] |= solid[1:] & space[:-1] & (data[:-1] != 0x20)
     cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+    for start, stop in spans:
+        cut[start + 1:stop] = False
+        cut[[start, stop]] = True
     cut |= end
     cut[1:] |= end[:-1]
     return np.flatnonzero(cut)
@@ -67,7 +76,10 @@ class PieceEncoder:
     def __init__(self, definition: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        tokens = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # At one place the longest token counts.
+        longest = sorted(map(re.escape, tokens), key=len, reverse=True)
+        self._added = re.compile(b"|".join(longest)) if tokens else None
         self._end_id = end_id
         self._clear()
 
@@ -95,7 +107,7 @@ class PieceEncoder:
         """All ids of a joined buffer, and the number of ids of each text."""
         if len(self._keys) > MAX_PIECES:
             self._clear()
-        starts = piece_starts(data)
+        starts = piece_starts(data, self._added)
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts, ends)
         order = np.argsort(hashes)

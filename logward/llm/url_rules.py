@@ -36,9 +36,9 @@ def host_suffixes(host: Column) -> Column:
                        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
 
 
-def path_prefixes(path: Column) -> Column:
-    """``/a/b`` gives the empty prefix, ``/`` and ``/a/``."""
-    parts = F.split(path, "/")
+def path_prefixes(path: Column, depth: int) -> Column:
+    """``/a/b`` gives the empty prefix, ``/`` and ``/a/``, with at most ``depth`` slashes."""
+    parts = F.split(path, "/", depth + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda k: F.when(
         k == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, k), "/"), F.lit("/"))))
 
@@ -56,19 +56,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rule's.  The longest rule wins, then the one with the longer host, then
     ``block``.  A URL that no rule fits has a null ``rule`` and the verdict
     ``default``; a null URL, or one without ``://``, has an empty host and path.
-    Rules with a null are ignored.  Repeated rows are all kept, and columns of
-    ``pages`` that have one of the four names are replaced.
+    Rules with a null are ignored.  Repeated rows are all kept, a table without rows
+    gives none, and columns of ``pages`` that have one of the four names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict") \
         .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     # A verdict depends on host and path alone, so each pair is judged once.
     urls = pages.select("host", "path").distinct()
-    expressions = _keyed(
-        urls.withColumn("_host", F.explode(host_suffixes(F.col("host"))))
-            .withColumn("_folder", F.explode(path_prefixes(F.col("path")))))
     hashed = _keyed(rules.dropna(subset=["host", "path", "action"]).select(
         ascii_lower(F.col("host")).alias("_host"), F.regexp_extract("path", "(?s)^(.*/)?", 0).alias("_folder"),
         F.col("path").alias("_path"), F.col("action").alias("_action")))
+    # Expressions deeper than the deepest rule could not meet any.
+    depth = hashed.agg(F.max(F.size(F.split("_folder", "/")) - 1)).first()[0] or 0
+    expressions = _keyed(
+        urls.withColumn("_host", F.explode(host_suffixes(F.col("host"))))
+            .withColumn("_folder", F.explode(path_prefixes(F.col("path"), depth))))
     rule = F.concat("_host", "_path")
     found = expressions.drop("_host", "_folder").join(hashed.withColumnRenamed("_digest", "_full"), "_key") \
         .where((F.col("_digest") == F.col("_full")) & F.col("path").startswith(F.col("_path")))

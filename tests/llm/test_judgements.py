@@ -39,6 +39,21 @@ def test_longest_fitting_url_rule_wins(spark):
     assert all(tuple(r)[1:] == cases[r.url] for r in got)
 
 
+def test_deep_paths_and_empty_tables(spark):
+    rules = spark.createDataFrame(RULES, "host string, path string, action string")
+    deep = [("http://example.net/en/" + "a/" * 20000,), ("http://org" + "/fr/x" * 20000,), ("http://a.b/" + "/" * 20000,)]
+    pages = spark.createDataFrame(deep * 2, "url string")
+    assert sorted(r.rule or "" for r in judge_urls(pages, rules).collect()) == ["", ""] + ["example.net/en/"] * 2 + ["org/fr/x"] * 2
+    assert judge_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in judge_urls(pages, rules.limit(0), default="block").collect()} == {"block"}
+
+
+def test_languages_without_labels_are_unknown(spark):
+    model = train_languages(spark.createDataFrame([(None, "aa"), ("x", None)], "text string, lang string"))
+    rows = identify_languages(documents(spark, ODD), model).collect()
+    assert len(rows) == len(ODD) and {r.lang_pred for r in rows} == {"und"}
+
+
 def invented(rng: random.Random, letters: str, words: int) -> str:
     """Text of a made-up language: words of a few letters."""
     return " ".join("".join(rng.choices(letters, k=rng.randrange(3, 8))) for _ in range(words))

@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from logward.llm import simple8b
 from logward.llm.curve_packing import hilbert_keys, pack_documents
 from logward.llm.length_histogram import context_totals, length_histogram
-from logward.llm.token_cache import tokenizer_file
+from logward.llm.token_cache import encoded, tokenizer_file
 from logward.llm.token_files import read_digests, write_token_files
 from tests.llm.texts import ODD, documents, sentence
 
@@ -26,6 +27,24 @@ def ids_of(name: str, end_id: int):
     return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_special_tokens_in_texts_get_the_ids_of_the_library(name):
+    with open(tokenizer_file(name), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(3)
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    parts = [*specials, *specials, "<|", "|>", " ", "  ", "   ", "\n", "\n\n", "\t", "end", "of text", "Ab.", ",", "12", "é", "\u3000", "'s", "<"]
+    texts = specials + ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(4000)]
+    flat, counts = [], []
+    for _, _, ids, lengths in encoded(pa.array(texts), definition, end_id=7):
+        flat += ids.tolist()
+        counts += lengths.tolist()
+    at = 0
+    for text, count in zip(texts, counts, strict=True):
+        assert flat[at:at + count] == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], repr(text)
+        at += count
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 5000])
 def test_simple8b_round_trip(size):
     rng = np.random.default_rng(size)
