@@ -67,9 +67,9 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     pages = spark.read.schema(PAGES).parquet(path)
     sizes = pages.groupBy("shard").agg(
         F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, x: a + x)).alias("_size"))
-    # One row per shard, so the running total is a small single window.
+    # One row per shard, so the running total is a small single window, and pages needn't be shuffled to meet it.
     before = sizes.select("shard", (F.sum("_size").over(Window.orderBy("shard")) - F.col("_size")).alias("_before"))
-    return pages.join(before, "shard").withColumn("start", F.col("_before") + F.col("page_start"))
+    return pages.join(F.broadcast(before), "shard").withColumn("start", F.col("_before") + F.col("page_start"))
 
 
 def page_ids(page: dict) -> np.ndarray:
