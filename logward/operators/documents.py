@@ -85,6 +85,13 @@ def time_range(df: DataFrame, start: datetime | str, end: datetime | str,
     return out.filter((col >= F.lit(lo)) & (col < F.lit(hi)))
 
 
+def slice_hits(hits: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
+    """Hits of the slice ``[start, end)`` by event time; all if no slice is given."""
+    if start is None or end is None:
+        return hits
+    return time_range(hits, start, end, ts=event_time(), text=source_field("@timestamp"))
+
+
 def union_logs(*frames: DataFrame) -> DataFrame:
     """Append frames by column name, filling missing columns with null; repeats kept."""
     out = frames[0]

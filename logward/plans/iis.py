@@ -9,7 +9,7 @@ from logward.functions import web as webf
 from logward.functions.times import server_time
 from logward.operators.alerts import window_alerts
 from logward.operators.documents import (event_time, iis_documents, one_per_record,
-                                         source_field, spread)
+                                         source_field, spread, time_range)
 from logward.operators.flatten import event_field
 from logward.operators.gaps import time_between_requests as add_request_gaps
 from logward.operators import lookups
@@ -184,9 +184,14 @@ def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return family_hits(spark, tables_dir, "winlogbeat")
 
 
-def iis_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """IIS request records as a flat table with server time, bytes and request gaps."""
-    return iis_log_table(_hits(spark, tables_dir))
+def iis_logs(spark: SparkSession, tables_dir: str, start: str | None = None,
+             end: str | None = None) -> DataFrame:
+    """IIS request records as a flat table with server time, bytes and request gaps.
+
+    With ``start`` and ``end``, only the records of that slice; their gaps reach back before it.
+    """
+    logs = iis_log_table(_hits(spark, tables_dir))
+    return logs if start is None or end is None else time_range(logs, start, end)
 
 
 def time_between_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from logward.functions import mysql as sqlf
 from logward.functions.times import parse_log_time
 from logward.operators.alerts import window_alerts
 from logward.operators.documents import (event_time, mysql_documents, one_per_record,
-                                         source_field, spread)
+                                         slice_hits, source_field, spread)
 from logward.operators.scoring import LinearDetector
 from logward.plans.common import load_detector
 from logward.sources.tables import family_hits
@@ -102,9 +102,14 @@ def label_mysql_hits(hits: DataFrame, detector, features_fn=None,
 # ---------------------------------------------------------------- jobs
 
 
-def mysql_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MySQL general-log table: server time, entry type, statement, command, WHERE."""
-    return one_per_record(mysql_log_table(family_hits(spark, tables_dir, "filebeat")))
+def mysql_logs(spark: SparkSession, tables_dir: str, start: str | None = None,
+               end: str | None = None) -> DataFrame:
+    """MySQL general-log table: server time, entry type, statement, command, WHERE.
+
+    With ``start`` and ``end``, only the documents of that slice.
+    """
+    hits = slice_hits(family_hits(spark, tables_dir, "filebeat"), start, end)
+    return one_per_record(mysql_log_table(hits))
 
 
 def mysql_logs_literal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from logward.functions.hexids import hex_to_decimal
 from logward.functions.times import utc_date
 from logward.operators import fields as fieldops
 from logward.operators.documents import (application_documents, event_time, one_per_record,
-                                         security_documents, source_field, system_documents)
+                                         security_documents, slice_hits, source_field,
+                                         system_documents)
 from logward.operators.flatten import blank_placeholders as blank_map
 from logward.operators.flatten import event_field, snake_case, trailing_columns as keep_trailing
 from logward.operators.lookups import collect_bounded
@@ -101,22 +102,24 @@ def _stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def security_event_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def security_event_table(spark: SparkSession, tables_dir: str, path: str | None = None,
+                         start: str | None = None, end: str | None = None) -> DataFrame:
     """Windows Security audit records as a clean flat table, stored by event date."""
-    table = security_table(_hits(spark, tables_dir))
+    table = security_table(slice_hits(_hits(spark, tables_dir), start, end))
     return _stored(spark, table, path or output_path(spark, tables_dir, "security_events"))
 
 
-def system_event_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def system_event_table(spark: SparkSession, tables_dir: str, path: str | None = None,
+                       start: str | None = None, end: str | None = None) -> DataFrame:
     """Windows System records as a flat table, stored by event date."""
-    table = system_table(_hits(spark, tables_dir))
+    table = system_table(slice_hits(_hits(spark, tables_dir), start, end))
     return _stored(spark, table, path or output_path(spark, tables_dir, "system_events"))
 
 
-def application_event_table(spark: SparkSession, tables_dir: str,
-                            path: str | None = None) -> DataFrame:
+def application_event_table(spark: SparkSession, tables_dir: str, path: str | None = None,
+                            start: str | None = None, end: str | None = None) -> DataFrame:
     """Windows Application records as a flat table, stored by event date."""
-    table = application_table(_hits(spark, tables_dir))
+    table = application_table(slice_hits(_hits(spark, tables_dir), start, end))
     return _stored(spark, table, path or output_path(spark, tables_dir, "application_events"))
 
 

@@ -56,6 +56,18 @@ def test_a_partial_last_slice_counts(spark, sf0001):
     assert counts.where("window_start < '2024-05-07 02:00:00'").exceptAll(whole).count() == 0
 
 
+@pytest.mark.parametrize("job", [mysql.mysql_logs, iis.iis_logs, windows.security_event_table,
+                                 windows.system_event_table, windows.application_event_table])
+def test_a_slice_equals_the_same_hours_of_a_full_run(spark, sf0001, job):
+    start, end = "2024-05-09T05:00:00Z", "2024-05-12T17:00:00Z"
+    whole = job(spark, sf0001)
+    inside = whole.filter((F.col("event_ts") >= F.lit(start).cast("timestamp")) & (F.col("event_ts") < F.lit(end).cast("timestamp")))
+    part = job(spark, sf0001, start=start, end=end)
+    want = sorted(map(tuple, inside.collect()), key=repr)
+    assert 0 < len(want) < whole.count()
+    assert sorted(map(tuple, part.collect()), key=repr) == want
+
+
 def test_document_store_rerun_adds_nothing(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     first = documents.land_log_documents(spark, sf0001, store).count()
