@@ -15,7 +15,7 @@ from logward.plans.common import load_detector, output_path
 from logward.plans.iis import load_featurizer
 from logward.session import ship_package
 from logward.sources.tables import FAMILY_TABLES
-from logward.streaming import detect, late
+from logward.streaming import detect, gaps, late
 
 RUN_TO_END = {"availableNow": True}
 
@@ -65,7 +65,7 @@ def mysql_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iis_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The IIS detector as a restartable stream with per-client gap state."""
+    """The IIS detector as a restartable stream; request gaps reach across its batches."""
     ship_package(spark)
     _await(_run_iis(spark, tables_dir))
     return detect.merged_alerts(spark, _alerts_path(spark, tables_dir), ["IIS"])
@@ -85,7 +85,7 @@ def stream_request_gaps(spark: SparkSession, tables_dir: str, ttl: str = "2 days
     checkpoint, out = _paths(spark, tables_dir, "request_gaps")
     _await(detect.start_request_gaps(spark, table_source(tables_dir, "winlogbeat"), out,
                                      checkpoint, trigger=RUN_TO_END, ttl=ttl))
-    return spark.read.parquet(out)
+    return gaps.request_gaps(spark, out)
 
 
 def late_data_alerts(spark: SparkSession, tables_dir: str, delay: str = "5 seconds") -> DataFrame:

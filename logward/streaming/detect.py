@@ -22,14 +22,12 @@ from logward.operators.scoring import LinearDetector
 from logward.plans.iis import WebFeaturizer, iis_fields, label_iis_logs
 from logward.plans.mysql import label_mysql_hits
 from logward.sources.tables import read_hits, stored_table
-from logward.streaming.gaps import stream_request_gaps
+from logward.streaming.gaps import batch_gaps
 
 BATCH_ALERT_SCHEMA = "window_start timestamp, attacks string, log_type string, batch_id long"
 
 
-# Files admitted per micro-batch unless the caller says otherwise.  A bounded
-# batch bounds the rows of one client that the stateful gap step holds in
-# memory at once, even when one client sends a large share of the traffic.
+# Files admitted per micro-batch unless the caller says otherwise.
 MAX_FILES_PER_TRIGGER = "256"
 
 
@@ -86,36 +84,27 @@ def start_mysql_detector(spark: SparkSession, source: StreamSource, detector: Li
     return _start(hits, handle, checkpoint, trigger, name)
 
 
-def iis_stream_logs(hits: DataFrame, ttl: str = "2 days") -> DataFrame:
-    """IIS rows of a hit stream, repeats dropped, with per-client gaps kept in state.
-
-    There is no watermark, since Spark drops the rows behind one: part files may
-    arrive in any order, and one future timestamp would discard all later rows.
-    So record ids and each client's last request stay in state for good.
-    """
-    return stream_request_gaps(iis_fields(hits).dropDuplicates(["record_id"]), ttl)
-
-
 def start_iis_detector(spark: SparkSession, source: StreamSource, detector: LinearDetector,
                        featurizer: WebFeaturizer, alerts_path: str, checkpoint: str,
                        trigger: dict | None = None, ttl: str = "2 days", features_fn=None,
                        width: str = "1 hour", name: str | None = None) -> StreamingQuery:
-    """Start the IIS detector: gaps in keyed state, then label and alert per batch."""
-    logs = iis_stream_logs(source.read(spark, "winlogbeat"), ttl)
+    """Start the IIS detector: each micro-batch gets its request gaps, labels and alerts."""
+    hits = source.read(spark, "winlogbeat")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labeled = label_iis_logs(batch, featurizer, detector, features_fn)
-        write_batch_alerts(window_attacks(labeled, "IIS", width), alerts_path, batch_id)
+        with batch_gaps(iis_fields(batch), batch_id, f"{checkpoint}/gaps", ttl) as logs:
+            labeled = label_iis_logs(logs, featurizer, detector, features_fn)
+            write_batch_alerts(window_attacks(labeled, "IIS", width), alerts_path, batch_id)
 
-    return _start(logs, handle, checkpoint, trigger, name)
+    return _start(hits, handle, checkpoint, trigger, name)
 
 
-def start_request_gaps(spark: SparkSession, source: StreamSource, out_path: str,
+def start_request_gaps(spark: SparkSession, source: StreamSource, store: str,
                        checkpoint: str, trigger: dict | None = None,
                        ttl: str = "2 days") -> StreamingQuery:
-    """Stream per-client request gaps into a Parquet table (exactly-once file sink)."""
-    logs = iis_stream_logs(source.read(spark, "winlogbeat"), ttl)
-    out = logs.select("record_id", "c_ip", "servertime", "time_between_requests")
-    writer = (out.writeStream.format("parquet").option("path", out_path)
-                 .option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    """Stream per-client request gaps into ``store``; ``gaps.request_gaps`` reads them."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with batch_gaps(iis_fields(batch), batch_id, store, ttl):
+            pass
+
+    return _start(source.read(spark, "winlogbeat"), handle, checkpoint, trigger, None)

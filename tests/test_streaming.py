@@ -17,7 +17,7 @@ from logward.plans.streams import table_source
 from logward.session import ship_package
 from logward.sources.schemas import WINLOGBEAT_HIT
 from logward.sources.tables import table_path
-from logward.streaming import detect, late
+from logward.streaming import detect, gaps, late
 
 ONCE = {"availableNow": True}
 
@@ -88,7 +88,7 @@ def test_stream_gaps_in_order_equal_batch_gaps(spark, sf0001, tmp_path):
     q = detect.start_request_gaps(spark, source, out, str(tmp_path / "ckpt"), trigger=ONCE)
     q.awaitTermination()
     assert q.exception() is None
-    got = {r["record_id"]: r["time_between_requests"] for r in spark.read.parquet(out).collect()}
+    got = {r["record_id"]: r["time_between_requests"] for r in gaps.request_gaps(spark, out).collect()}
     batch = iis.time_between_requests(spark, sf0001).withColumn(
         "time_between_requests",
         F.when(F.col("time_between_requests") > 2 * 86400, -999.0).otherwise(
@@ -136,7 +136,7 @@ def test_gap_state_rules_across_batches(spark, tmp_path):
     q = detect.start_request_gaps(spark, source, out, str(tmp_path / "ckpt"), trigger=ONCE)
     q.awaitTermination()
     assert q.exception() is None
-    got = {r["record_id"]: r["time_between_requests"] for r in spark.read.parquet(out).collect()}
+    got = {r["record_id"]: r["time_between_requests"] for r in gaps.request_gaps(spark, out).collect()}
     # a3 is older than the state left by batch 1; a5 comes after more than the ttl.
     assert got == {"a1": -999.0, "a2": 100.0, "n1": None, "a3": -999.0, "a4": 60.0,
                    "a5": -999.0, "a6": 9.0}
@@ -180,65 +180,66 @@ def test_old_rows_of_later_batches_are_kept_once(spark, tmp_path):
         q = detect.start_request_gaps(spark, source, str(tmp_path / "gaps"), str(tmp_path / "ckpt"), trigger=ONCE)
         q.awaitTermination()
         assert q.exception() is None
-    got = sorted((r.record_id, r.time_between_requests) for r in spark.read.parquet(str(tmp_path / "gaps")).collect())
+    got = sorted((r.record_id, r.time_between_requests) for r in gaps.request_gaps(spark, str(tmp_path / "gaps")).collect())
     assert got == [("after", 5.0), ("new", -999.0), ("old", -999.0), ("other", -999.0)]
 
 
-class _State:
-    """Stand-in for Spark's GroupState in direct calls of the state function."""
+REQUEST = "record_id string, event_ts timestamp, servertime timestamp, c_ip string"
+T0 = datetime(2024, 5, 6, 10, 0, 0)
 
-    def __init__(self, last=None, watermark_ms=0):
-        self.exists, self.get, self.hasTimedOut = last is not None, (last,), False
-        self.watermark_ms, self.timeout = watermark_ms, None
 
-    def update(self, value):
-        self.exists, self.get = True, value
+def _batch(spark, store, batch_id, rows, ttl="1 hour"):
+    """Gaps by record id of one micro-batch; times are seconds after ``T0``."""
+    def at(seconds):
+        return None if seconds is None else T0 + timedelta(seconds=seconds)
 
-    def remove(self):
-        self.exists = False
+    requests = spark.createDataFrame([(i, at(event), at(server), ip) for i, event, server, ip in rows], REQUEST)
+    with gaps.batch_gaps(requests, batch_id, store, ttl) as logs:
+        return {r.record_id: r.time_between_requests for r in logs.collect()}
 
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
 
-    def getCurrentWatermarkMs(self):
-        return self.watermark_ms
+def _clients(spark, store, batch_id):
+    return {r.c_ip for r in gaps.last_requests(spark, store, batch_id).collect()}
 
 
-def test_gap_function_orders_ties_like_the_batch_window():
-    import pandas as pd
+def test_equal_server_times_are_ordered_like_in_batch_jobs(spark, tmp_path):
+    got = _batch(spark, str(tmp_path), 0, [("b", 0, 5, "x"), ("a", 0, 5, "x"), ("c", None, 5, "x"),
+                                           ("d", 0, None, "x"), ("e", 0, 0, "x")])
+    assert got == {"e": -999.0, "c": 5.0, "a": 0.0, "b": 0.0, "d": None}
 
-    from logward.streaming.gaps import gap_function
 
-    t = pd.Timestamp("2024-05-06 10:00:00")
-    pdf = pd.DataFrame({
-        "record_id": ["b", "a", "c", "d", "e"],
-        "event_ts": [t, t, pd.NaT, t, t],
-        "servertime": [t + pd.Timedelta(seconds=5), t + pd.Timedelta(seconds=5),
-                       t + pd.Timedelta(seconds=5), pd.NaT, t]})
-    state = _State()
-    out = next(gap_function(3600)(("10.0.0.1",), iter([pdf]), state))
-    got = dict(zip(out["record_id"], out["time_between_requests"]))
-    # e first (-999), then the 10:00:05 tie ordered c (null event time), a, b.
-    assert got["e"] == -999.0 and got["c"] == 5.0 and got["a"] == 0.0 and got["b"] == 0.0
-    assert pd.isna(got["d"])
-    assert state.get == (int((t + pd.Timedelta(seconds=5)).timestamp()),)
-    assert state.timeout == (state.get[0] + 3600) * 1000
+def test_older_requests_leave_the_last_one_alone(spark, tmp_path):
+    store = str(tmp_path)
+    _batch(spark, store, 0, [("a", 0, 100, "x")])
+    assert _batch(spark, store, 1, [("late", 0, 70, "x"), ("next", 0, 107, "x")]) == {"late": -999.0, "next": 7.0}
+    assert _batch(spark, store, 2, [("later", 0, 60, "x")]) == {"later": -999.0}
+    assert _batch(spark, store, 3, [("end", 0, 110, "x")]) == {"end": 3.0}
 
 
-def test_gap_function_keeps_state_for_older_rows():
-    import pandas as pd
+def test_idle_clients_leave_the_state_and_late_rows_stay(spark, tmp_path):
+    store = str(tmp_path)
+    _batch(spark, store, 0, [("a", 0, 0, "idle"), ("b", 0, 0, "busy")])
+    _batch(spark, store, 1, [("c", 0, 3000, "busy")])
+    assert _clients(spark, store, 1) == {"idle", "busy"}
+    _batch(spark, store, 2, [("d", 0, 6000, "busy")])
+    assert _clients(spark, store, 2) == {"busy"}
+    assert _batch(spark, store, 3, [("e", 0, 10, "idle")]) == {"e": -999.0}
+    assert {r.record_id for r in gaps.request_gaps(spark, store).collect()} == set("abcde")
 
-    from logward.streaming.gaps import gap_function
 
-    t = pd.Timestamp("2024-05-06 10:00:00")
-    last = int(t.timestamp())
-    pdf = pd.DataFrame({"record_id": ["x", "y"], "event_ts": [t, t],
-                        "servertime": [t - pd.Timedelta(seconds=30), t + pd.Timedelta(seconds=7)]})
-    state = _State(last=last)
-    out = next(gap_function(3600)(("10.0.0.1",), iter([pdf]), state))
-    got = dict(zip(out["record_id"], out["time_between_requests"]))
-    assert got == {"x": -999.0, "y": 7.0}
-    assert state.get == (last + 7,)
+def test_a_clock_that_runs_ahead_expires_nobody(spark, tmp_path):
+    store = str(tmp_path)
+    _batch(spark, store, 0, [("a", 0, 0, "x")])
+    _batch(spark, store, 1, [("b", 0, 10**10, "ahead")])
+    assert _batch(spark, store, 2, [("c", 0, 30, "x")]) == {"c": 30.0}
+
+
+def test_a_repeated_batch_gives_the_same_gaps(spark, tmp_path):
+    store = str(tmp_path)
+    _batch(spark, store, 0, [("a", 0, 0, "x")])
+    rows = [("b", 0, 4, "x"), ("c", 0, 9, "x"), ("a", 0, 0, "x")]
+    assert _batch(spark, store, 1, rows) == _batch(spark, store, 1, rows) == {"b": 4.0, "c": 5.0}
+    assert gaps.request_gaps(spark, store).count() == 3
 
 
 def test_table_source_reads_files_and_folders(spark, sf0001, tmp_path):
