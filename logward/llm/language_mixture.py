@@ -23,6 +23,8 @@ from logward.llm.text import END, chunks, mix
 BUCKETS = 1 << 16
 #: Steps of expectation-maximisation.
 STEPS = 8
+#: Bytes of text judged at once: each letter takes a number per language.
+MIXTURE_BYTES = 1 << 18
 UNKNOWN = "und"
 
 
@@ -165,7 +167,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             picked, scores, found = [], [], []
-            for _, _, data in chunks(batch.column("text")):
+            for _, _, data in chunks(batch.column("text"), MIXTURE_BYTES):
                 shares, words = mixtures(data, shared.value)
                 for row, count in zip(shares, words.tolist()):
                     if not row.any():
