@@ -47,6 +47,8 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = int(offsets[part.offset])
         yield start, stop, np.frombuffer(part.buffers()[2], np.uint8)[first:first + size]
         start = stop
+    # Python workers stay alive between tasks; Arrow would keep what it freed.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from logward.llm.text import END, chunks, span_hashes
 
 #: Distinct pieces kept per Python worker; beyond it the table starts anew.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 500_000
+#: Pieces given to the tokenizer at once; each takes about a kilobyte until its ids are read.
+PIECES_AT_ONCE = 10_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -92,7 +94,8 @@ class PieceEncoder:
         self._ids = np.array([self._end_id], np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = [e.ids for k in range(0, len(pieces), PIECES_AT_ONCE) for e in self._tokenizer.encode_batch_fast(
+            pieces[k:k + PIECES_AT_ONCE], add_special_tokens=False)]
         count = np.array([len(ids) for ids in found], np.int64)
         flat = np.array([i for ids in found for i in ids], np.uint32)
         first = len(self._ids) + np.cumsum(count) - count
