@@ -74,6 +74,11 @@ class LinearDetector:
                                for x in (F.lit(i).cast("long"), F.lit(name))])
         return label_id, F.element_at(names, label_id)
 
+    def margin(self, features: dict[str, Column]) -> Column:
+        """The best score less the second best; 0 on a tie.  Needs two classes."""
+        ranked = F.sort_array(F.array(*self.scores(features).values()), asc=False)
+        return F.get(ranked, 0) - F.get(ranked, 1)
+
     def transform(self, df: DataFrame, features: dict[str, Column]) -> DataFrame:
         """Append ``label_id`` and ``label`` to ``df``."""
         label_id, label = self.predict(features)
