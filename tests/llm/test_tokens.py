@@ -94,6 +94,18 @@ def test_every_id_is_packed_once_without_padding(spark):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_texts_are_encoded_in_runs_of_limited_size():
+    rng = random.Random(3)
+    texts = pa.array([sentence(rng, 50) for _ in range(60)] + [None, sentence(rng, 900)])
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    whole, small = (list(encoded(texts, definition, 1, limit)) for limit in (1 << 20, 2000))
+    assert len(whole) == 1 and len(small) > 5
+    assert all(sum(len(t or "") for t in texts.slice(a, b - a).to_pylist()) <= 2000 for a, b, _, _ in small if b - a > 1)
+    for k in (2, 3):
+        assert np.array_equal(np.concatenate([run[k] for run in small]), whole[0][k])
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(np.arange(8), np.arange(8)), -1).reshape(-1, 2)
     path = grid[np.argsort(hilbert_keys(grid.astype(np.uint64), bits=3))].astype(int)
